@@ -1,6 +1,5 @@
 """Error metrics and relative-change expressions shared by backtests and monitors."""
 
-from __future__ import annotations
 
 from collections.abc import Sequence
 

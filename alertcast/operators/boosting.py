@@ -264,3 +264,32 @@ def depthwise_params(n_estimators=100, learning_rate=0.3, max_depth=6, subsample
 def leafwise_params(n_estimators=100, learning_rate=0.1, max_leaves=31, min_child_samples=20, seed=42) -> BoosterParams:
     """Leaf-wise trees (best gain first) with a leaf cap and a minimum leaf size."""
     return BoosterParams(n_estimators, learning_rate, None, max_leaves, min_child_samples, 0.0, 1.0, 255, seed)
+
+
+def booster_to_json(model: HistogramBooster, features: list[str]) -> str:
+    """Serialise a fitted booster (base value, trees, input order) as one JSON line."""
+    import json
+
+    return json.dumps(
+        {
+            "features": list(features),
+            "base": model.base,
+            "trees": [
+                {"feature": t.feature, "threshold": t.threshold, "left": t.left, "right": t.right, "value": t.value}
+                for t in model.trees
+            ],
+        }
+    )
+
+
+def booster_from_json(text: str) -> tuple[HistogramBooster, list[str]]:
+    import json
+
+    doc = json.loads(text)
+    model = HistogramBooster(BoosterParams())
+    model.base = float(doc["base"])
+    model.trees = []
+    for t in doc["trees"]:
+        tree = _Tree(list(t["feature"]), list(t["threshold"]), list(t["left"]), list(t["right"]), list(t["value"]))
+        model.trees.append(tree)
+    return model, list(doc["features"])

@@ -34,7 +34,11 @@ DECISION_SCHEMA = StructType(
 
 
 def _decide_partitions(limit: int, window_micros: int):
-    """Scan a partition sorted by (client, burst, time, id); state resets per burst."""
+    """Scan a partition sorted by (client, burst, time, id); state resets per burst.
+
+    Rows flagged ``_seed`` are requests admitted before the replayed range: they
+    only fill the limiter state and are not emitted.
+    """
 
     def run(batches):
         admitted: deque[int] = deque()
@@ -47,6 +51,7 @@ def _decide_partitions(limit: int, window_micros: int):
             clients = pdf["client_key"].to_numpy()
             bursts = pdf["burst_start"].to_numpy()
             times = pdf["_us"].to_numpy()
+            seeds = pdf["_seed"].to_numpy() if "_seed" in pdf else np.zeros(n, dtype=bool)
             for i in range(n):
                 key = (clients[i], bursts[i])
                 if key != current:
@@ -55,13 +60,16 @@ def _decide_partitions(limit: int, window_micros: int):
                 t = int(times[i])
                 while admitted and t - admitted[0] >= window_micros:
                     admitted.popleft()
+                if seeds[i]:
+                    admitted.append(t)
+                    continue
                 if len(admitted) < limit:
                     admitted.append(t)
                     allowed[i] = True
                     remaining[i] = limit - len(admitted)
                 else:
                     retry[i] = max(1, (window_micros - (t - admitted[0])) // 1_000_000 + 1)
-            yield pd.DataFrame(
+            out = pd.DataFrame(
                 {
                     "request_id": pdf["request_id"].to_numpy(),
                     "client_key": clients,
@@ -71,6 +79,7 @@ def _decide_partitions(limit: int, window_micros: int):
                     "retry_after": retry,
                 }
             )
+            yield out[~seeds] if seeds.any() else out
 
     return run
 
@@ -124,6 +133,18 @@ def rate_limit_decisions(keyed: DataFrame, limit: int = 60, window_seconds: int
     )
 
 
+def rate_limit_decisions_seeded(rows: DataFrame, limit: int = 60, window_seconds: int = 60) -> DataFrame:
+    """Replay with a known starting state: rows with ``_seed`` true are requests
+    admitted just before the replayed range; they are not decided again."""
+    bursts = assign_bursts(rows.select("request_id", "ts", "client_key", "_seed"), window_seconds)
+    ordered = bursts.repartition("client_key", "burst_start").sortWithinPartitions(
+        "client_key", "burst_start", "_us", "request_id"
+    )
+    return ordered.select("request_id", "client_key", "ts", "burst_start", "_us", "_seed").mapInPandas(
+        _decide_partitions(limit, window_seconds * 1_000_000), DECISION_SCHEMA
+    )
+
+
 def throttled_clients(decisions: DataFrame, top: int = 20) -> DataFrame:
     """Clients most often denied: the top ``top`` by denials, ties by key."""
     per = decisions.groupBy("client_key").agg(

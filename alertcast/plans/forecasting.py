@@ -16,6 +16,7 @@ from alertcast.operators import linear, models
 from alertcast.operators.boosting import depthwise_params, leafwise_params
 from alertcast.operators import arima as arima_fit
 from alertcast.plans import alerts
+from alertcast.session import ship_package
 from alertcast.workspace import fresh_dir
 
 TARGET = "alert_count"
@@ -137,59 +138,67 @@ def backtest_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 # Production fit ------------------------------------------------------------------------
 
 
-def fit_production_model(matrix: DataFrame, n_estimators: int = 100, max_depth: int = 6, learning_rate: float = 0.3, subsample: float = 1.0):
-    """MLlib boosted trees on the training part; returns (PipelineModel, split matrix).
+def fit_booster_on_train(matrix: DataFrame, params) -> tuple:
+    """Fit boosted trees on the training part of a one-series feature matrix.
 
-    MLlib's squared-error gradient is twice the residual and its first tree has
-    weight 1, so a step of half the learning rate gives the usual update size.
+    The matrix has one row per hour of the series, so it is bounded by the
+    time range, not by the event volume; it is fitted inside one task and the
+    fitted trees come back as one JSON document.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
+    import pandas as pd
 
-    split = fe.chronological_split(matrix, test_size=TEST_SIZE)
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            GBTRegressor(
-                labelCol=TARGET,
-                featuresCol="features",
-                maxIter=n_estimators,
-                maxDepth=max_depth,
-                stepSize=learning_rate / 2,
-                subsamplingRate=subsample,
-                lossType="squared",
-                seed=SEED,
-                maxBins=64,
-                checkpointInterval=10,
-            ),
-        ]
-    )
-    return pipe.fit(split.where("is_train")), split
+    from alertcast.operators.boosting import HistogramBooster, booster_to_json
+
+    cols = ["bucket", TARGET, *FEATURES]
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("bucket", kind="mergesort")
+        m = len(pdf)
+        cut = int(math.floor(m * (1.0 - TEST_SIZE)))
+        X = pdf[FEATURES].to_numpy(dtype=float)
+        y = pdf[TARGET].to_numpy(dtype=float)
+        model = HistogramBooster(params).fit(X[:cut], y[:cut])
+        pred = model.predict(X[cut:])
+        e = y[cut:] - pred
+        d = np.where(y[cut:] == 0, 1.0, y[cut:])
+        return pd.DataFrame(
+            {
+                "model_json": [booster_to_json(model, FEATURES)],
+                "n_train": [cut],
+                "n_holdout": [m - cut],
+                "mae": [float(np.mean(np.abs(e)))],
+                "rmse": [float(np.sqrt(np.mean(e * e)))],
+                "mape": [float(100 * np.mean(np.abs(e / d)))],
+            }
+        )
+
+    schema = "model_json string, n_train bigint, n_holdout bigint, mae double, rmse double, mape double"
+    ship_package(matrix.sparkSession)
+    row = matrix.select(*cols).withColumn("_one", F.lit(1)).groupBy("_one").applyInPandas(
+        lambda pdf: fit(pdf.drop(columns=["_one"])), schema
+    ).first()
+    return row
+
+
+def save_text(spark: SparkSession, text: str, path: str) -> None:
+    """Write one document as a single-line text file (any Hadoop file system)."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def load_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path).first()[0]
 
 
 def fit_forecaster(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the production forecaster, save it, and report its holdout errors and inputs."""
+    """Fit the production forecaster (depth-wise trees, 100 x depth 6, rate 0.3, seed 42)
+    on the training part of the global matrix, save it, and report holdout errors."""
     model_dir = model_dir or fresh_dir(spark, "model")
-    matrix = alerts.global_feature_matrix(spark, tables_dir).persist()
-    model, split = fit_production_model(matrix)
-    model.write().overwrite().save(f"{model_dir}/gbt_global")
-    preds = model.transform(split.where(~F.col("is_train"))).select(F.col(TARGET).alias("actual"), "prediction")
-    m = regression_metrics(preds.withColumn("model_name", F.lit("gbt_global")), ["model_name"])
-    counts = split.agg(F.count_if("is_train").alias("n_train"), F.count_if(~F.col("is_train")).alias("n_holdout"))
-    out = m.join(counts.withColumn("model_name", F.lit("gbt_global")), "model_name").select(
-        "model_name",
-        F.array(*[F.lit(c) for c in FEATURES]).alias("feature_columns"),
-        "n_train",
-        "n_holdout",
-        "mae",
-        "rmse",
-        "mape",
+    row = fit_booster_on_train(alerts.global_feature_matrix(spark, tables_dir), depthwise_params(100, 0.3, 6, 1.0, SEED))
+    save_text(spark, row["model_json"], f"{model_dir}/gbt_global")
+    return spark.createDataFrame(
+        [("gbt_global", FEATURES, row["n_train"], row["n_holdout"], row["mae"], row["rmse"], row["mape"])],
+        "model_name string, feature_columns array<string>, n_train bigint, n_holdout bigint, mae double, rmse double, mape double",
     )
-    result = out.persist()
-    result.count()
-    matrix.unpersist()
-    return result
 
 
 # Tuning -------------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from alertcast.operators.requests import LATENCY_BOUNDS, distinct_requests, inte
 from alertcast.operators.resample import expand_instants
 
 MINUTE = 60 * MICROS_PER_SECOND
+MICROSECONDS = MICROS_PER_SECOND
 
 # Rule name, pending minutes.
 RULES = (
@@ -38,63 +39,81 @@ def minute_grid(log: DataFrame) -> DataFrame:
     reqs = distinct_requests(log)
     lat = F.col("latency_s")
     per_tick = reqs.groupBy(_ceil_minute(F.col("ts")).alias("tick")).agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
         F.count_if(F.col("status") == 429).alias("n429"),
         F.count_if(F.col("status") == 401).alias("n401"),
         F.coalesce(F.sum("n_predictions"), F.lit(0)).cast("bigint").alias("preds"),
         *[F.count_if(lat.isNotNull() & (lat <= F.lit(b))).alias(f"h{i}") for i, b in enumerate(LATENCY_BOUNDS)],
     )
-    bounds = reqs.agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi")).select(
+    bounds = per_tick.agg(F.min("_first").alias("_lo"), F.max("_last").alias("_hi")).select(
         F.timestamp_micros(F.unix_micros("_lo") - F.pmod(F.unix_micros("_lo"), F.lit(MINUTE))).alias("_lo"),
         F.timestamp_micros(F.unix_micros("_hi") - F.pmod(F.unix_micros("_hi"), F.lit(MINUTE)) + MINUTE).alias("_hi"),
     )
     grid = expand_instants(bounds, "_lo", "_hi", MINUTE, "tick").select("tick")
-    filled = grid.join(per_tick, "tick", "left")
+    filled = grid.join(per_tick.drop("_first", "_last"), "tick", "left")
     return filled.fillna(0)
 
 
+# Longest look-back: a 60-minute hold of a condition over a 60-minute window needs
+# 119 earlier ticks; the halo adds margin.
+_HALO_TICKS = 180
+
+
 def alert_episodes(log: DataFrame) -> DataFrame:
-    """``rule, fired_at, resolved_at`` for every maximal run of firing ticks."""
+    """``rule, fired_at, resolved_at`` for every maximal run of firing ticks.
+
+    Windows run per UTC day: each day's partition also holds the last
+    ``_HALO_TICKS`` minutes of the day before (marked as halo), which covers the
+    longest look-back, so days are evaluated in parallel and exactly. A
+    condition held for ``D`` minutes is one true at each of the last ``D + 1`` ticks.
+    """
     g = minute_grid(log)
-    order = Window.orderBy("tick")
-    w5 = order.rowsBetween(-4, 0)
-    w60 = order.rowsBetween(-59, 0)
-    hist = [F.sum(f"h{i}").over(w5) for i in range(len(LATENCY_BOUNDS))]
-    g = g.select(
-        "tick",
-        (F.sum("n429").over(w5) > 10).alias("rate_limited"),
-        (F.sum("n401").over(w5) > 5).alias("auth_failures"),
-        F.coalesce(interpolated_quantile(hist, LATENCY_BOUNDS, 0.95) > 1.0, F.lit(False)).alias("slow_p95"),
-        (F.sum("preds").over(w60) == 0).alias("no_predictions"),
-        F.row_number().over(order).alias("_i"),
-        F.max("tick").over(Window.partitionBy()).alias("_last_tick"),
+    first = g.agg(F.min("tick").alias("_t0")).withColumn("_one", F.lit(1))
+    day = F.floor(F.unix_micros("tick") / F.lit(86_400 * MICROSECONDS)).cast("bigint")
+    own = g.withColumn("_day", day).withColumn("_halo", F.lit(False))
+    tail = (
+        g.withColumn("_day", day + 1)
+        .where(F.unix_micros("tick") >= (F.col("_day")) * F.lit(86_400 * MICROSECONDS) - F.lit(_HALO_TICKS * MINUTE))
+        .withColumn("_halo", F.lit(True))
     )
-    held = g.select(
+    parts = own.unionByName(tail).withColumn("_one", F.lit(1)).join(F.broadcast(first), "_one").drop("_one")
+    # Minutes since the first tick: a hold of D minutes needs D earlier ticks.
+    parts = parts.withColumn("_age", ((F.unix_micros("tick") - F.unix_micros("_t0")) / F.lit(MINUTE)).cast("bigint"))
+    order = Window.partitionBy("_day").orderBy("tick")
+
+    def last(col: str, n: int) -> Column:
+        """Sum over the last ``n`` ticks (the grid is dense, so rows are minutes)."""
+        return F.sum(col).over(order.rowsBetween(-(n - 1), 0))
+
+    sums = {"n429": 5, "n401": 5, "preds": 60, **{f"h{i}": 5 for i in range(len(LATENCY_BOUNDS))}}
+    g = parts.select("tick", "_day", "_halo", "_age", *[last(c, n).alias(f"w_{c}") for c, n in sums.items()])
+    hist = [F.col(f"w_h{i}") for i in range(len(LATENCY_BOUNDS))]
+    cond = g.select(
         "tick",
-        "_last_tick",
-        *[
-            (
-                (F.col("_i") > pending)
-                & (F.min(F.col(rule).cast("int")).over(order.rowsBetween(-pending, 0)) == 1)
-            ).alias(rule)
-            for rule, pending in RULES
-        ],
+        "_day",
+        "_halo",
+        "_age",
+        (F.col("w_n429") > 10).cast("int").alias("rate_limited"),
+        (F.col("w_n401") > 5).cast("int").alias("auth_failures"),
+        F.coalesce(interpolated_quantile(hist, LATENCY_BOUNDS, 0.95) > 1.0, F.lit(False)).cast("int").alias("slow_p95"),
+        (F.col("w_preds") == 0).cast("int").alias("no_predictions"),
     )
+    held = cond.select(
+        "tick",
+        "_halo",
+        *[((F.col("_age") >= d) & (last(r, d + 1) == d + 1)).alias(r) for r, d in RULES],
+    ).where(~F.col("_halo"))
     long = held.select(
         "tick",
-        "_last_tick",
         F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("firing")) for r, _ in RULES])).alias("x"),
-    ).select("tick", "_last_tick", "x.rule", "x.firing")
+    ).select("tick", "x.rule", "x.firing")
+    # Run edges: a tick whose firing state differs from the minute before.
     by_rule = Window.partitionBy("rule").orderBy("tick")
-    runs = long.withColumn(
-        "_start", F.col("firing") & ~F.coalesce(F.lag("firing").over(by_rule), F.lit(False))
-    ).withColumn("_run", F.sum(F.col("_start").cast("int")).over(by_rule.rowsBetween(Window.unboundedPreceding, 0)))
-    episodes = runs.where("firing").groupBy("rule", "_run").agg(
-        F.min("tick").alias("fired_at"), F.max("tick").alias("_end"), F.first("_last_tick").alias("_last_tick")
-    )
-    return episodes.select(
-        "rule",
-        "fired_at",
-        F.when(
-            F.col("_end") < F.col("_last_tick"), F.timestamp_micros(F.unix_micros("_end") + MINUTE)
-        ).alias("resolved_at"),
+    prev = F.coalesce(F.lag("firing").over(by_rule), F.lit(False))
+    edges = long.withColumns({"_start": F.col("firing") & ~prev, "_end": ~F.col("firing") & prev}).where(
+        F.col("_start") | F.col("_end")
     )
+    # Starts and ends alternate, so a run's end is the next edge after its start.
+    edges = edges.withColumn("resolved_at", F.lead("tick").over(by_rule))
+    return edges.where("_start").select("rule", F.col("tick").alias("fired_at"), "resolved_at")

@@ -205,7 +205,8 @@ def daily_slo(log: DataFrame, p95_max: float = 0.5, max_error_rate: float = 0.01
             "p95": F.coalesce(F.col("p95"), F.lit(0.0)),
         }
     )
-    return out.withColumn("passed", (F.col("p95") <= p95_max) & (F.col("error_rate") <= max_error_rate))
+    passed = (F.col("p95") <= p95_max) & (F.col("error_rate") <= max_error_rate)
+    return out.select("day", "path", "total", "failed", "error_rate", "p95", passed.alias("passed"))
 
 
 def utc_day(ts: Column) -> Column:

@@ -9,6 +9,7 @@ DST flags) is a filter or an aggregate over that annotation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -213,3 +214,20 @@ def validate_events(df: DataFrame, time_col: str, region_col: str | None = None)
     dup = duplicate_row_count(df, keys if region_col else None).first()["duplicate_rows"]
     if dup:
         raise ValueError(f"Found {dup} duplicate rows on {keys if region_col else 'all columns'}")
+
+
+def check_time_zone(df: DataFrame, time_col: str, zone: str = DEFAULT_ZONE) -> None:
+    """Require ``time_col`` to hold instants (``TIMESTAMP``, not wall-clock
+    ``TIMESTAMP_NTZ``) and ``zone`` to be a known region-based zone id.
+
+    Spark instants carry no zone of their own; the zone is applied when local
+    fields are derived, so the check is on the column type and the zone name.
+    """
+    require_columns(df, [time_col])
+    kind = dict(df.dtypes)[time_col]
+    if kind != "timestamp":
+        raise ValueError(f"Column {time_col!r} must hold instants (timestamp), found {kind}")
+    try:
+        ZoneInfo(zone)
+    except (ZoneInfoNotFoundError, ValueError) as exc:
+        raise ValueError(f"Unknown time zone {zone!r}") from exc

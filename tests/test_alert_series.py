@@ -48,3 +48,34 @@ def test_regional_counts_add_up_to_global(spark, small_dir):
     glob = A.global_hourly_counts(spark, small_dir)
     diff = reg.join(glob, "bucket", "full_outer").where(F.col("s") != F.col("alert_count"))
     assert diff.count() == 0
+
+
+def test_validation_contract_rejects_bad_tables(spark):
+    from datetime import datetime
+
+    from alertcast.operators.events import check_time_zone, validate_events
+
+    rows = [(datetime(2024, 1, 1, 10), "A"), (datetime(2024, 1, 1, 10), "A"), (datetime(2024, 1, 1, 11), "B")]
+    df = spark.createDataFrame(rows, "event_ts timestamp, region string")
+    with pytest.raises(ValueError, match="duplicate"):
+        validate_events(df, "event_ts", "region")
+    validate_events(df.dropDuplicates(), "event_ts", "region")
+    with pytest.raises(ValueError, match="Missing required columns: \\['location'\\]"):
+        validate_events(df, "event_ts", "location")
+    with pytest.raises(ValueError, match="Null"):
+        validate_events(df.union(spark.createDataFrame([(None, "C")], df.schema)), "event_ts", "region")
+    with pytest.raises(ValueError, match="empty"):
+        validate_events(df.limit(0), "event_ts", "region")
+
+    check_time_zone(df, "event_ts", "Europe/Kyiv")
+    with pytest.raises(ValueError, match="Unknown time zone"):
+        check_time_zone(df, "event_ts", "Mars/Olympus")
+    naive = df.select(_as_wall_clock())
+    with pytest.raises(ValueError, match="instants"):
+        check_time_zone(naive, "event_ts", "Europe/Kyiv")
+
+
+def _as_wall_clock():
+    from pyspark.sql import functions as F
+
+    return F.col("event_ts").cast("timestamp_ntz").alias("event_ts")

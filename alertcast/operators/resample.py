@@ -24,16 +24,29 @@ from alertcast.functions.time import (
 _CHUNK = 1024
 
 
+def _spread(chunks: DataFrame) -> DataFrame:
+    """Round-robin the chunk rows over the session's shuffle partitions.
+
+    Span rows (one per key, or one in all) are tiny, so adaptive execution packs
+    them into a single partition, while the rows generated from them cover every
+    step of every span. A fixed spread makes the generation run in parallel;
+    later per-key steps shuffle the generated rows by their real size.
+    """
+    parts = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(parts)
+
+
 def expand_instants(df: DataFrame, lo: str, hi: str, step_micros: int, out: str) -> DataFrame:
     """One row per step from ``lo`` to ``hi`` (both included) for every input row.
 
     Expands in two levels (chunks of 1024 steps, then steps) so that no single
-    generated array grows with the length of the range.
+    generated array grows with the length of the range, and spreads the chunks
+    over the session's shuffle partitions (see :func:`_spread`).
     """
     lo_m = F.unix_micros(F.col(lo))
     n = F.floor((F.unix_micros(F.col(hi)) - lo_m) / F.lit(step_micros)).cast("bigint")
     chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(n / _CHUNK).cast("bigint")))
-    with_chunk = df.withColumn("_n", n).withColumn("_chunk", chunk)
+    with_chunk = _spread(df.withColumn("_n", n).withColumn("_chunk", chunk))
     inner = F.explode(
         F.sequence(
             F.lit(0).cast("bigint"),
@@ -49,8 +62,8 @@ def expand_instants(df: DataFrame, lo: str, hi: str, step_micros: int, out: str)
 def expand_dates(df: DataFrame, lo: str, hi: str, out: str) -> DataFrame:
     """One row per calendar date from ``lo`` to ``hi`` for every input row, in chunks."""
     n = F.datediff(F.col(hi), F.col(lo))
-    with_chunk = df.withColumn("_n", n).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor(n / _CHUNK).cast("int")))
+    with_chunk = _spread(
+        df.withColumn("_n", n).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor(n / _CHUNK).cast("int"))))
     )
     inner = F.explode(
         F.sequence(F.lit(0), F.least(F.lit(_CHUNK - 1), F.col("_n") - F.col("_chunk") * _CHUNK))
@@ -100,10 +113,13 @@ def dense_hourly_counts(
     """
     keys = list(keys)
     counts = bucket_counts(events, keys, ts_col, out=out)
-    if keys:
-        spans = counts.groupBy(*keys).agg(F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"))
-    else:
-        spans = counts.agg(F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"))
+    # The spans are taken from the counts, not from the events: the filter on the
+    # summed count (always true) keeps the optimizer from folding this aggregate
+    # onto the raw events, so the grid and the join below share one shuffle of
+    # the events instead of scanning and cleaning them twice.
+    span_aggs = [F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"), F.sum(out).alias("_total")]
+    spans = counts.groupBy(*keys).agg(*span_aggs) if keys else counts.agg(*span_aggs)
+    spans = spans.where(F.col("_total") > 0).drop("_total")
     if spine == "own" or not keys:
         grid = expand_instants(spans, "_lo", "_hi", MICROS_PER_HOUR, "bucket")
     elif spine == "full":

@@ -111,8 +111,18 @@ def dense_hourly_counts(
     the overall last bucket; ``"own"`` makes each key dense over its own span;
     ``"union"`` uses the hours lying in at least one key's own span.
     """
+    return densify_hourly(bucket_counts(events, keys, ts_col, out=out), keys, spine, out)
+
+
+def densify_hourly(
+    counts: DataFrame,
+    keys: Sequence[str] = (),
+    spine: str = "full",
+    out: str = "alert_count",
+) -> DataFrame:
+    """Zero-fill sparse ``(keys, bucket, out)`` hourly counts; ``spine`` as in
+    :func:`dense_hourly_counts`. Lets one sparse count table feed several rollups."""
     keys = list(keys)
-    counts = bucket_counts(events, keys, ts_col, out=out)
     # The spans are taken from the counts, not from the events: the filter on the
     # summed count (always true) keeps the optimizer from folding this aggregate
     # onto the raw events, so the grid and the join below share one shuffle of

@@ -14,6 +14,7 @@ from alertcast.operators import features as fe
 from alertcast.operators import forecast as fc
 from alertcast.operators import resample as rs
 from alertcast.tables import read_table
+from alertcast.workspace import checkpoint_root
 
 GLOBAL_SERIES = "__global__"
 SEASON = 24
@@ -78,6 +79,27 @@ def location_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.dense_hourly_counts(events, ["location"], spine="own")
 
 
+def hourly_counts_by_level(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The global series, the regional panel (shared spine) and the community
+    series (own spans), all rolled up from one count per (region, community, hour).
+
+    The optimizer pushes different filters into each rollup, so their plans would
+    not share the event scan; the fine counts, at most one row per event and
+    usually far fewer, are therefore checkpointed to the session's checkpoint
+    folder once and the rollups read them from there.
+    """
+    checkpoint_root(spark)
+    fine = rs.bucket_counts(clean_events(spark, tables_dir), ["region", "location"]).checkpoint(eager=True)
+
+    def rollup(keys: list[str]) -> DataFrame:
+        return fine.groupBy(*keys, "bucket").agg(F.sum("alert_count").alias("alert_count"))
+
+    glob = rs.densify_hourly(rollup([]))
+    regional = rs.densify_hourly(rollup(["region"]), ["region"], spine="full")
+    local = rs.densify_hourly(rollup(["location"]).where(F.col("location").isNotNull()), ["location"], spine="own")
+    return glob, regional, local
+
+
 def region_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide regional panel: one row per hour, one count column per region."""
     return rs.pivot_counts(regional_hourly_counts(spark, tables_dir), "region")

@@ -68,12 +68,7 @@ def prepare_series_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     series.write.mode("overwrite").parquet(f"{out_dir}/hourly_global")
     series = spark.read.parquet(f"{out_dir}/hourly_global")
-    regions = sparse.select("region").distinct()
-    grid = regions.withColumn("_one", F.lit(1)).join(spine.withColumn("_one", F.lit(1)), "_one").drop("_one")
-    panel = grid.join(sparse, ["region", "bucket"], "left").select(
-        "region", "bucket", F.coalesce(F.col("alert_count"), F.lit(0)).cast("bigint").alias("alert_count")
-    )
-    panel.write.mode("overwrite").parquet(f"{out_dir}/regional_panel")
+    rs.densify_hourly(sparse, ["region"], spine="full").write.mode("overwrite").parquet(f"{out_dir}/regional_panel")
     fe.build_features(series).write.mode("overwrite").parquet(f"{out_dir}/feature_matrix")
     sparse.unpersist()
     return spark.read.parquet(f"{out_dir}/feature_matrix")

@@ -94,15 +94,14 @@ def current_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current means of the drift features for the global, every regional and every
     community series, under one ``series`` key."""
     cols = list(mon.DRIFT_FEATURES)
-    glob = mon.feature_means(alerts.global_feature_matrix(spark, tables_dir), cols).select(
+    glob_counts, regional_counts, local_counts = alerts.hourly_counts_by_level(spark, tables_dir)
+    glob = mon.feature_means(fe.build_features(glob_counts), cols).select(
         F.lit(alerts.GLOBAL_SERIES).alias("series"), "feature", "mean"
     )
-    regional = mon.feature_means(alerts.regional_feature_matrix(spark, tables_dir), cols, ["region"]).withColumnRenamed(
-        "region", "series"
-    )
-    local = mon.feature_means(alerts.location_feature_matrix(spark, tables_dir), cols, ["location"]).withColumnRenamed(
-        "location", "series"
-    )
+    regional = mon.feature_means(fe.build_features(regional_counts, keys=["region"]), cols, ["region"])
+    regional = regional.withColumnRenamed("region", "series")
+    local = mon.feature_means(fe.build_features(local_counts, keys=["location"]), cols, ["location"])
+    local = local.withColumnRenamed("location", "series")
     return glob.unionByName(regional).unionByName(local)
 
 

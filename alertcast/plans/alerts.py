@@ -6,6 +6,7 @@ input tables and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from alertcast.functions.metrics import regression_metrics
@@ -175,8 +176,10 @@ def naive_global(spark: SparkSession, tables_dir: str) -> DataFrame:
 def naive_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-hour-yesterday backtest per region (regions with no events left out)."""
     panel = regional_hourly_counts(spark, tables_dir)
-    active = panel.groupBy("region").agg(F.sum("alert_count").alias("_total")).where("_total > 0")
-    panel = panel.join(active.select("region"), "region", "left_semi")
+    # A window total shares the per-region partitioning of the backtest's windows,
+    # so the filter costs no second pass over the panel.
+    total = F.sum("alert_count").over(Window.partitionBy("region"))
+    panel = panel.withColumn("_total", total).where(F.col("_total") > 0).drop("_total")
     preds = fc.seasonal_naive_backtest(panel, ["region"], season=SEASON, test_size=TEST_SIZE)
     return regression_metrics(preds, ["region"])
 

@@ -227,12 +227,15 @@ def tune_gbt(spark: SparkSession, tables_dir: str, n_trials: int = 10) -> DataFr
 
     from alertcast.operators.boosting import BoosterParams, HistogramBooster
 
+    settings = gbt_trials(n_trials)
     trials = spark.createDataFrame(
-        gbt_trials(n_trials), "trial int, n_estimators int, max_depth int, learning_rate double, subsample double"
+        settings, "trial int, n_estimators int, max_depth int, learning_rate double, subsample double"
     )
     matrix = alerts.global_feature_matrix(spark, tables_dir).select("bucket", TARGET, *FEATURES)
-    # Trials are a small seeded table (n_trials rows), replicated to every matrix row.
-    rows = matrix.withColumn("_k", F.lit(1)).join(F.broadcast(trials.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    # Every trial fits on the whole matrix: each row is tagged with the trial ids
+    # 1..n_trials and meets its settings in a broadcast of the n_trials-row table.
+    tagged = matrix.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(len(settings)))))
+    rows = tagged.join(F.broadcast(trials), "trial")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket", kind="mergesort")
@@ -287,14 +290,17 @@ def tune_sarima(spark: SparkSession, tables_dir: str, n_trials: int = 8, season:
     import pandas as pd
 
     # Spark column names are case-insensitive, so seasonal orders get their own names.
+    picked = sarima_orders(n_trials, SEED, season)
     orders = spark.createDataFrame(
-        sarima_orders(n_trials, SEED, season),
-        "trial int, p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, season int",
+        picked, "trial int, p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, season int"
     )
     panel = alerts.series_panel(spark, tables_dir)
     lengths = panel.groupBy("series").agg(F.count("*").alias("_n")).where(F.col("_n") >= max(season + 5, 10))
     panel = panel.join(lengths.select("series"), "series", "left_semi")
-    rows = panel.withColumn("_k", F.lit(1)).join(F.broadcast(orders.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    # Each series row is tagged with every picked order's id and meets the order
+    # in a broadcast of the small order table.
+    tagged = panel.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(len(picked)))))
+    rows = tagged.join(F.broadcast(orders), "trial")
     schema = (
         "series string, trial int, p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, season int, mae double"
     )

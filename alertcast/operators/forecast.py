@@ -60,17 +60,22 @@ def seasonal_naive_forecast(
     order: str = "bucket",
     season: int = 24,
     horizon: int = 48,
+    short: str = "error",
 ) -> DataFrame:
     """Forecast ``horizon`` hours past each series' last bucket by repeating the value one
     season earlier. Steps beyond one season fall on unobserved hours and are NULL.
-    A series with fewer than ``season`` rows fails the job."""
+    A series with fewer than ``season`` rows fails the job (``short="error"``) or
+    is left out (``short="skip"``)."""
     keys = list(keys)
     last = series.groupBy(*keys).agg(F.max(order).alias("_last"), F.count("*").alias("_n"))
-    last = last.withColumn(
-        "_n",
-        F.when(F.col("_n") < season, F.raise_error(F.lit(f"Forecast needs at least {season} history rows")))
-        .otherwise(F.col("_n")),
-    )
+    if short == "skip":
+        last = last.where(F.col("_n") >= season)
+    else:
+        last = last.withColumn(
+            "_n",
+            F.when(F.col("_n") < season, F.raise_error(F.lit(f"Forecast needs at least {season} history rows")))
+            .otherwise(F.col("_n")),
+        )
     steps = last.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     steps = steps.withColumn(
         order, F.timestamp_micros(F.unix_micros("_last") + F.col("step") * F.lit(MICROS_PER_HOUR))

@@ -164,6 +164,14 @@ def regional_forecast_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.seasonal_naive_forecast(regional_hourly_counts(spark, tables_dir), ["region"], season=SEASON, horizon=48)
 
 
+def location_forecast_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next 48 hours of every community series (each from its own last hour) by the
+    same hour one day earlier; communities with under a day of history are left out."""
+    return fc.seasonal_naive_forecast(
+        location_hourly_counts(spark, tables_dir), ["location"], season=SEASON, horizon=48, short="skip"
+    )
+
+
 # Closed-form backtests -----------------------------------------------------------
 
 

@@ -79,3 +79,21 @@ def _as_wall_clock():
     from pyspark.sql import functions as F
 
     return F.col("event_ts").cast("timestamp_ntz").alias("event_ts")
+
+
+def test_location_forecast_repeats_the_day_before(spark, small_dir):
+    import pandas as pd
+
+    counts = A.location_hourly_counts(spark, small_dir).toPandas()
+    fc = A.location_forecast_ahead(spark, small_dir).toPandas()
+    sizes = counts.groupby("location").size()
+    assert len(fc) > 0
+    assert set(fc["location"]) == set(sizes[sizes >= 24].index)
+    assert (fc.groupby("location").size() == 48).all()
+    by_key = {(r.location, r.bucket): float(r.alert_count) for r in counts.itertuples()}
+    day = pd.Timedelta(hours=24)
+    for r in fc.itertuples():
+        if r.step <= 24:
+            assert r.prediction == by_key[(r.location, r.bucket - day)]
+        else:
+            assert pd.isna(r.prediction)

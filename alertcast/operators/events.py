@@ -99,19 +99,24 @@ def event_contract_report(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFram
     """
     ann = annotate_alert_rows(rows.select("row_id", "timestamp", "region"), zone=zone)
     ts, region = F.col("timestamp"), F.col("region")
-    singles = ann.agg(
+    # One grouped pass: per (instant, region) the group size and the per-line check
+    # counts, then one roll-up. The sums are algebraic, so partial aggregation
+    # absorbs hot keys, and the annotation is computed once for all five checks.
+    per_key = ann.groupBy("event_ts", "region").agg(
+        F.count("*").alias("_n"),
         F.count_if(ts.isNull()).alias("nulls_timestamp"),
         F.count_if(region.isNull()).alias("nulls_region"),
         F.count_if(region.isNotNull() & (F.trim(region) == "")).alias("empty_region"),
         F.count_if(ts.isNotNull() & F.col("event_ts").isNull()).alias("bad_timestamp"),
     )
-    dups = (
-        ann.where(_usable_key(ann))
-        .groupBy("event_ts", "region")
-        .count()
-        .where(F.col("count") > 1)
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("dup_rows"))
-    )
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    counted = ["nulls_timestamp", "nulls_region", "empty_region", "bad_timestamp"]
+    dup_lines = F.when(_usable_key(per_key) & (F.col("_n") > 1), F.col("_n"))
+    totals = per_key.agg(*[total(F.col(c)).alias(c) for c in counted], total(dup_lines).alias("dup_rows"))
+
     def check(name: str, column: str, value: Column) -> Column:
         return F.struct(
             F.lit(name).alias("check"),
@@ -119,16 +124,17 @@ def event_contract_report(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFram
             value.cast("bigint").alias("violations"),
         )
 
-    stacked = singles.select(
+    stacked = totals.select(
         F.explode(
             F.array(
                 check("nulls", "timestamp", F.col("nulls_timestamp")),
                 check("nulls", "region", F.col("nulls_region")),
                 check("empty", "region", F.col("empty_region")),
                 check("unparseable", "timestamp", F.col("bad_timestamp")),
+                check("duplicates", "timestamp+region", F.col("dup_rows")),
             )
         ).alias("r")
-    ).unionByName(dups.select(check("duplicates", "timestamp+region", F.col("dup_rows")).alias("r")))
+    )
     return stacked.select(
         F.col("r.check").alias("check"),
         F.col("r.column").alias("column"),

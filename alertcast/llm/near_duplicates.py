@@ -35,7 +35,7 @@ from alertcast.session import ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-ORDER_BITS = 20
+ORDER_BITS = 18
 CELL_BITS = 6
 GROUP_ROWS = 100_000
 
@@ -56,7 +56,7 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How many documents' shingles fall into each of 2**20 hash buckets.
+    """How many shingles of all documents fall into each of 2**18 hash buckets.
 
     The table has a fixed size whatever the corpus, is summed in a tree of tasks
     and defines the order of shingles: any fixed order finds all links, and this
@@ -66,8 +66,9 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << ORDER_BITS, np.int64)
         for batch in batches:
-            for shingles in shingle_sets(batch.column(0), width):
-                np.add.at(total, _bucket(shingles), 1)
+            # Runs across two neighbouring texts count too; they cannot change which pairs are found.
+            for chunk in word_chunks(batch.column(0), fold_case=True):
+                total += np.bincount(_bucket(sequence_hashes(chunk.hashes, width)), minlength=len(total))
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
     return summed(docs.select("text").mapInArrow(count, "counts binary"), np.int64)

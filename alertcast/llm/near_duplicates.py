@@ -71,7 +71,7 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
                 total += np.bincount(_bucket(sequence_hashes(chunk.hashes, width)), minlength=len(total))
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
-    return summed(docs.select("text").mapInArrow(count, "counts binary"), np.int64)
+    return np.zeros(1 << ORDER_BITS, np.int64) + summed(docs.select("text").mapInArrow(count, "counts binary"), np.int64)
 
 
 def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

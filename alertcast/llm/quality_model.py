@@ -7,7 +7,8 @@ regression over score bins then turns its output into probabilities.
 
 Rows: null and wordless texts have statistics of zero and are scored like any
 other; rows without a doc_id are scored but never trained on; repeated labels of
-a document count again; null labels are left out; further columns are ignored.
+a document count again; null labels are left out and
+without any label every score is 0.5; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from alertcast.llm.staging import staged, summed
 from alertcast.llm.words import sequence_hashes, word_chunks
@@ -160,7 +162,10 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score) of every document, learnt from ``labels`` (doc_id, label 0 or 1)."""
     measured = with_statistics(docs)
-    model = QualityModel(staged(measured.join(labels.where("label IS NOT NULL"), "doc_id"), "labelled-statistics"))
+    labelled = staged(measured.join(labels.where("label IS NOT NULL"), "doc_id"), "labelled-statistics")
+    if labelled.isEmpty():
+        return measured.select("doc_id", F.lit(0.5).alias("score"))
+    model = QualityModel(labelled)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -20,5 +22,6 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def summed(parts: DataFrame, dtype: type) -> np.ndarray:
-    """Sum of equally long arrays packed in a binary column, added up in a tree of tasks."""
-    return parts.rdd.map(lambda row: np.frombuffer(row[0], dtype)).treeReduce(np.add, depth=3)
+    """Sum of equally long arrays packed in a binary column, added up in a tree of tasks; 0 without rows."""
+    arrays = parts.rdd.map(lambda row: np.frombuffer(row[0], dtype))
+    return arrays.treeAggregate(0, operator.add, operator.add, depth=3)

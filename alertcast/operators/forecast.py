@@ -41,13 +41,9 @@ def seasonal_naive_backtest(
     y = F.col(target).cast("double")
     out = split.withColumn("prediction", F.lag(y, season).over(w)).withColumn("actual", y)
     if short == "error":
-        out = out.withColumn(
-            "n_train",
-            F.when(
-                F.col("n_train") < season,
-                F.raise_error(F.lit(f"Seasonal naive needs at least {season} training rows")),
-            ).otherwise(F.col("n_train")),
-        )
+        # Part of the prediction itself: a guard in a column that nobody reads is never evaluated.
+        missing = F.raise_error(F.lit(f"Seasonal naive needs at least {season} training rows"))
+        out = out.withColumn("prediction", F.when(F.col("n_train") < season, missing).otherwise(F.col("prediction")))
     else:
         out = out.where((F.col("n_train") >= season) & (F.col("n") > F.col("n_train")))
     return out.where(~F.col("is_train")).select(*keys, order, "actual", "prediction")
@@ -70,12 +66,6 @@ def seasonal_naive_forecast(
     last = series.groupBy(*keys).agg(F.max(order).alias("_last"), F.count("*").alias("_n"))
     if short == "skip":
         last = last.where(F.col("_n") >= season)
-    else:
-        last = last.withColumn(
-            "_n",
-            F.when(F.col("_n") < season, F.raise_error(F.lit(f"Forecast needs at least {season} history rows")))
-            .otherwise(F.col("_n")),
-        )
     steps = last.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     steps = steps.withColumn(
         order, F.timestamp_micros(F.unix_micros("_last") + F.col("step") * F.lit(MICROS_PER_HOUR))
@@ -84,11 +74,12 @@ def seasonal_naive_forecast(
     )
     hist = series.select(*keys, F.col(order).alias("_source"), F.col(target).cast("double").alias("_value"))
     out = steps.join(hist, [*keys, "_source"], "left")
+    missing = F.raise_error(F.lit(f"Forecast needs at least {season} history rows"))
     return out.select(
         *keys,
         F.col("step").cast("int").alias("step"),
         order,
-        F.when(F.col("step") <= season, F.col("_value")).alias("prediction"),
+        F.when(F.col("_n") < season, missing).when(F.col("step") <= season, F.col("_value")).alias("prediction"),
     )
 
 

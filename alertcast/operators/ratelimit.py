@@ -19,13 +19,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 DECISION_SCHEMA = StructType(
     [
         StructField("request_id", LongType()),
         StructField("client_key", StringType()),
-        StructField("ts", TimestampType()),
+        StructField("_us", LongType()),
         StructField("allowed", BooleanType()),
         StructField("remaining", IntegerType()),
         StructField("retry_after", IntegerType()),
@@ -73,7 +73,7 @@ def _decide_partitions(limit: int, window_micros: int):
                 {
                     "request_id": pdf["request_id"].to_numpy(),
                     "client_key": clients,
-                    "ts": pdf["ts"],
+                    "_us": times,
                     "allowed": allowed,
                     "remaining": remaining,
                     "retry_after": retry,
@@ -119,6 +119,14 @@ def assign_bursts(keyed: DataFrame, window_seconds: int = 60, chunk_seconds: int
     )
 
 
+def _decided(ordered: DataFrame, limit: int, window_seconds: int) -> DataFrame:
+    """Run the scan. Times cross to Python as microseconds, so no session zone can shift them."""
+    decided = ordered.mapInPandas(_decide_partitions(limit, window_seconds * 1_000_000), DECISION_SCHEMA)
+    return decided.select(
+        "request_id", "client_key", F.timestamp_micros("_us").alias("ts"), "allowed", "remaining", "retry_after"
+    )
+
+
 def rate_limit_decisions(keyed: DataFrame, limit: int = 60, window_seconds: int = 60) -> DataFrame:
     """Replay the limiter over ``request_id, ts, client_key`` rows (exempt rows removed first).
 
@@ -128,9 +136,7 @@ def rate_limit_decisions(keyed: DataFrame, limit: int = 60, window_seconds: int
     ordered = bursts.repartition("client_key", "burst_start").sortWithinPartitions(
         "client_key", "burst_start", "_us", "request_id"
     )
-    return ordered.select("request_id", "client_key", "ts", "burst_start", "_us").mapInPandas(
-        _decide_partitions(limit, window_seconds * 1_000_000), DECISION_SCHEMA
-    )
+    return _decided(ordered.select("request_id", "client_key", "burst_start", "_us"), limit, window_seconds)
 
 
 def rate_limit_decisions_seeded(rows: DataFrame, limit: int = 60, window_seconds: int = 60) -> DataFrame:
@@ -140,9 +146,7 @@ def rate_limit_decisions_seeded(rows: DataFrame, limit: int = 60, window_seconds
     ordered = bursts.repartition("client_key", "burst_start").sortWithinPartitions(
         "client_key", "burst_start", "_us", "request_id"
     )
-    return ordered.select("request_id", "client_key", "ts", "burst_start", "_us", "_seed").mapInPandas(
-        _decide_partitions(limit, window_seconds * 1_000_000), DECISION_SCHEMA
-    )
+    return _decided(ordered.select("request_id", "client_key", "burst_start", "_us", "_seed"), limit, window_seconds)
 
 
 def throttled_clients(decisions: DataFrame, top: int = 20) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertcast.functions.metrics import fixed, relative_change
-from alertcast.tables import MODEL_PROMOTIONS, MODEL_VERSIONS
+from alertcast.tables import MODEL_PROMOTIONS, MODEL_VERSIONS, read_if_present
 
 METRICS = ("mae", "rmse", "mape")
 
@@ -239,11 +239,7 @@ class ModelRegistry:
         self.base_promotions = base_promotions
 
     def _read(self, name: str, schema, base: DataFrame | None) -> DataFrame:
-        path = f"{self.root}/{name}"
-        try:
-            own = self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            own = self.spark.createDataFrame([], schema)
+        own = read_if_present(self.spark, f"{self.root}/{name}", schema)
         return own if base is None else base.select(*schema.fieldNames()).unionByName(own)
 
     def versions(self) -> DataFrame:

@@ -174,19 +174,12 @@ def dense_daily_counts(
 
 
 def pivot_counts(panel: DataFrame, key: str, bucket: str = "bucket", value: str = "alert_count") -> DataFrame:
-    """Wide view of a long panel: one row per bucket, one float column per key.
+    """Wide view of a long panel: one row per bucket with a map from key to count.
 
-    The key values are read first (one small distinct query) so the pivot
-    does not scan twice; they become the column names, sorted.
+    A map takes any number of keys, also keys that differ only in case.
     """
-    values = sorted(r[0] for r in panel.select(key).distinct().collect())
-    return (
-        panel.groupBy(bucket)
-        .pivot(key, values)
-        .agg(F.first(F.col(value).cast("double")))
-        .fillna(0.0)
-        .orderBy(bucket)
-    )
+    entry = F.struct(F.col(key), F.col(value).cast("bigint"))
+    return panel.groupBy(bucket).agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("counts"))
 
 
 def event_profile(events: DataFrame) -> DataFrame:

@@ -11,19 +11,29 @@ from alertcast.operators import features as fe
 from alertcast.operators import monitoring as mon
 from alertcast.operators import registry as reg
 from alertcast.plans import alerts
-from alertcast.tables import read_table
-from alertcast.workspace import fresh_dir
+from alertcast.tables import read_if_present, read_table
+from alertcast.workspace import configured_state_dir, state_dir
 
 DRIFT_THRESHOLD = 0.25
 DEGRADATION_THRESHOLD = 0.15
 
 
+def _registry(spark: SparkSession, tables_dir: str, root: str) -> reg.ModelRegistry:
+    return reg.ModelRegistry(
+        spark, root, read_table(spark, tables_dir, "model_versions"), read_table(spark, tables_dir, "model_promotions")
+    )
+
+
 def versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "model_versions")
+    """Given versions, and those that earlier jobs registered in the state folder."""
+    root = configured_state_dir(spark, "registry")
+    return _registry(spark, tables_dir, root).versions() if root else read_table(spark, tables_dir, "model_versions")
 
 
 def promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "model_promotions")
+    """Given promotions, and those of earlier jobs in the state folder."""
+    root = configured_state_dir(spark, "registry")
+    return _registry(spark, tables_dir, root).promotions() if root else read_table(spark, tables_dir, "model_promotions")
 
 
 def normalized_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,24 +61,24 @@ def degradation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def working_registry(spark: SparkSession, tables_dir: str) -> reg.ModelRegistry:
-    """A registry that appends under a fresh shared folder on top of the given log."""
-    return reg.ModelRegistry(
-        spark, fresh_dir(spark, "registry"), versions(spark, tables_dir), promotions(spark, tables_dir)
-    )
+    """A registry that appends to the state folder, on top of the given log."""
+    return _registry(spark, tables_dir, state_dir(spark, "registry"))
 
 
 def monitoring_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append one history entry per version and write the alert file (run time, count)."""
-    out_dir = out_dir or fresh_dir(spark, "monitoring")
+    """Append a history entry for each version that has none yet, and write this run's alerts and their count."""
+    out_dir = out_dir or state_dir(spark, "monitoring")
     entries = reg.monitoring_history(versions(spark, tables_dir), DEGRADATION_THRESHOLD)
-    entries.write.mode("append").parquet(f"{out_dir}/history")
+    known = read_if_present(spark, f"{out_dir}/history", entries.schema).select("model_name", "version")
+    entries.join(known, ["model_name", "version"], "left_anti").select(*entries.columns).write.mode("append").parquet(f"{out_dir}/history")
     alerts_df = reg.degradation_alerts(versions(spark, tables_dir), DEGRADATION_THRESHOLD)
     run_at = dt.datetime.now(dt.timezone.utc)
-    alerts_df.agg(
-        F.lit(run_at).alias("run_at"),
-        F.count("*").alias("n_alerts"),
-        F.collect_list(F.struct("model_name", "version", "metric", "message")).alias("alerts"),
-    ).coalesce(1).write.mode("append").json(f"{out_dir}/alerts")
+    alerts_df.select(F.lit(run_at).alias("run_at"), "model_name", "version", "metric", "message").write.mode(
+        "append"
+    ).json(f"{out_dir}/alerts")
+    alerts_df.agg(F.lit(run_at).alias("run_at"), F.count("*").alias("n_alerts")).write.mode("append").json(
+        f"{out_dir}/alert_counts"
+    )
     return spark.read.parquet(f"{out_dir}/history")
 
 
@@ -119,17 +129,20 @@ def drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drift_check_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seed references for new series, write alerts with run time and count, return status."""
-    out_dir = out_dir or fresh_dir(spark, "drift")
+    out_dir = out_dir or state_dir(spark, "drift")
     current_means = current_feature_means(spark, tables_dir).persist()
-    status, alerts_df, seeds = mon.drift_check(current_means, baselines(spark, tables_dir), DRIFT_THRESHOLD)
+    given = baselines(spark, tables_dir)
+    references = given.unionByName(read_if_present(spark, f"{out_dir}/feature_baselines", given.schema))
+    status, alerts_df, seeds = mon.drift_check(current_means, references, DRIFT_THRESHOLD)
     run_at = dt.datetime.now(dt.timezone.utc)
-    seeds.select("series", "feature", "mean", F.lit(run_at).alias("stored_at")).write.mode("append").parquet(
-        f"{out_dir}/feature_baselines"
-    )
     alerts_df.withColumn("run_at", F.lit(run_at)).write.mode("append").parquet(f"{out_dir}/drift_alerts")
-    spark.read.parquet(f"{out_dir}/drift_alerts").agg(
+    alerts_df.agg(
         F.lit(run_at).alias("run_at"), F.count("*").alias("n_alerts")
     ).coalesce(1).write.mode("append").json(f"{out_dir}/drift_alert_counts")
     status.write.mode("overwrite").parquet(f"{out_dir}/status")
+    # Last, so that this run's new references take no part in its own checks.
+    seeds.select("series", "feature", "mean", F.lit(run_at).alias("stored_at")).write.mode("append").parquet(
+        f"{out_dir}/feature_baselines"
+    )
     current_means.unpersist()
     return spark.read.parquet(f"{out_dir}/status")

@@ -17,7 +17,7 @@ from alertcast.operators import registry as reg
 from alertcast.operators.boosting import BoosterParams, depthwise_params
 from alertcast.plans import alerts, forecasting, monitoring
 from alertcast.functions.metrics import regression_metrics
-from alertcast.workspace import fresh_dir
+from alertcast.workspace import state_dir
 
 VERSION_COLUMNS = ["model_name", "version", "created_at_utc", "metrics", "feature_columns", "metadata"]
 
@@ -61,7 +61,7 @@ def register_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tune_and_refit_job(spark: SparkSession, tables_dir: str, n_trials: int = 10, out_dir: str | None = None) -> DataFrame:
     """Tune boosted trees and seasonal ARIMA, refit the best trees on the training
     part, register them with their settings, and return the trial tables' winners."""
-    out_dir = out_dir or fresh_dir(spark, "tuning")
+    out_dir = out_dir or state_dir(spark, "tuning")
     gbt = forecasting.tune_gbt(spark, tables_dir, n_trials)
     gbt.write.mode("overwrite").parquet(f"{out_dir}/gbt_trials")
     sarima = forecasting.tune_sarima(spark, tables_dir, max(4, n_trials // 2))
@@ -118,7 +118,7 @@ def _score_json_model(spark: SparkSession, model_json: str, rows: DataFrame) ->
 
 def retrain_job(spark: SparkSession, tables_dir: str, tune: bool = False, out_dir: str | None = None) -> DataFrame:
     """Daily retrain. Returns one row per step with its status and a detail."""
-    out_dir = out_dir or fresh_dir(spark, "retrain")
+    out_dir = out_dir or state_dir(spark, "retrain")
     steps: list[tuple[str, str, str]] = []
     registry = monitoring.working_registry(spark, tables_dir)
     model_name = "gbt_global"

@@ -45,6 +45,12 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether earlier batches have written ``folder``; failures to look are errors."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """All batch outputs with their ``batch_id``."""
     reader = spark.read

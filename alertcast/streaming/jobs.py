@@ -13,7 +13,7 @@ from alertcast.operators import feed
 from alertcast.operators import ratelimit
 from alertcast.operators import requests as rq
 from alertcast.operators import scoring
-from alertcast.streaming.incremental import latest_per_key, read_batches, read_stream, run_available, write_batch
+from alertcast.streaming.incremental import folder_exists, latest_per_key, read_batches, read_stream, run_available, write_batch
 from alertcast.tables import ALERT_ROWS, FEED_PAYLOADS, REQUEST_LOG, SCORING_ROWS
 
 # Hourly alert counts ---------------------------------------------------------------
@@ -125,10 +125,9 @@ def rate_limit_stream(
             F.min(F.floor(F.unix_micros("ts") / F.lit(_DAY))).cast("bigint").alias("_day0")
         )
         replay = landed.join(starts, "client_key").where(F.unix_micros("ts") >= F.col("_day0") * _DAY)
-        try:
-            current = rate_limit_view(spark, sink_dir)
+        if folder_exists(spark, f"{sink_dir}/decisions"):
             seed = (
-                current.where("allowed")
+                rate_limit_view(spark, sink_dir).where("allowed")
                 .join(starts, "client_key")
                 .where(
                     (F.unix_micros("ts") < F.col("_day0") * _DAY)
@@ -136,7 +135,7 @@ def rate_limit_stream(
                 )
                 .select("request_id", "ts", "client_key", F.lit(True).alias("_seed"))
             )
-        except Exception:
+        else:
             seed = spark.createDataFrame([], "request_id bigint, ts timestamp, client_key string, _seed boolean")
         rows = replay.select("request_id", "ts", "client_key", F.lit(False).alias("_seed")).unionByName(seed)
         decided = ratelimit.rate_limit_decisions_seeded(rows, limit, window_seconds)

@@ -6,6 +6,7 @@ projection after the read reaches the Parquet scan as a narrow ``ReadSchema``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
@@ -127,27 +128,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Columns whose equal values mark repeated copies of one row.
-COPY_KEYS: dict[str, list[str]] = {
-    "alert_rows": ["row_id"],
-    "request_log": ["request_id"],
-    "model_versions": ["model_name", "version"],
-}
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema.
-
-    A table stored as fewer splittable pieces than the session has cores (one
-    large row group, say) would leave per-row work to a single task. Such a
-    scan is hash-partitioned by the table's copy key (round-robin without one)
-    across the session's parallelism; the copy de-duplication that follows then
-    finds its rows already co-located and shuffles nothing more. Inputs that
-    already arrive as many pieces are read as they are.
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a Parquet folder that earlier runs may not have written yet.
+
+    Only a missing path is an empty table; any other failure to read is an error.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        keys = COPY_KEYS.get(name)
-        df = df.repartition(want, *keys) if keys else df.repartition(want)
-    return df
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

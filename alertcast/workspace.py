@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+STATE_KEY = "alertcast.state.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def configured_state_dir(spark: SparkSession, purpose: str) -> str | None:
+    """The job's folder under ``alertcast.state.dir``, where its next run finds it again."""
+    root = spark.conf.get(STATE_KEY, None)
+    return f"{root.rstrip('/')}/{purpose}" if root else None
+
+
+def state_dir(spark: SparkSession, purpose: str) -> str:
+    """The configured state folder, or a fresh one for a run that starts from nothing."""
+    return configured_state_dir(spark, purpose) or fresh_dir(spark, purpose)

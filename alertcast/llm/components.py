@@ -33,14 +33,15 @@ def _toward_smallest(links: DataFrame, larger_side: bool) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b): root is the smallest node it reaches.
 
-    Nodes that are their own root are not returned. Every round is written to
-    the shared folder; the number of rounds grows with the logarithm of the
+    Nodes that are their own root are not returned. Links and
+    every half round are written to the shared folder, which keeps the plans small; the number of rounds grows with the logarithm of the
     longest chain, and no component is gathered in one place.
     """
     links = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    state = None
+    links, state = staged(links, "links"), None
     while True:
-        links = staged(_toward_smallest(_toward_smallest(links, True), False), "components")
+        links = staged(_toward_smallest(links, True), "components")
+        links = staged(_toward_smallest(links, False), "components")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("b").alias("node"), F.col("a").alias("root"))

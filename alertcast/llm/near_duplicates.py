@@ -35,8 +35,8 @@ from alertcast.session import ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-ORDER_BITS = 18
-CELL_BITS = 6
+ORDER_BITS = 20
+SKETCH_BITS = 10
 GROUP_ROWS = 100_000
 
 
@@ -56,7 +56,7 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How many shingles of all documents fall into each of 2**18 hash buckets.
+    """How many shingles of all documents fall into each of 2**20 hash buckets.
 
     The table has a fixed size whatever the corpus, is summed in a tree of tasks
     and defines the order of shingles: any fixed order finds all links, and this
@@ -75,22 +75,25 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per document: set size, a 128-bit digest of the set, and shingle counts by hash range."""
+    """Per document: set size, a 128-bit digest of the set, and a sketch of one bit per hash range.
+
+    The bit says whether the range holds an odd number of the document's shingles.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, cells = [], [], []
+            sizes, digests, sketches = [], [], []
             for shingles in shingle_sets(batch.column(1), width):
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                ranges = (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-                cells.append(np.bincount(ranges, minlength=1 << CELL_BITS).astype(np.int32))
-            flat = pa.array(np.concatenate(cells) if cells else np.empty(0, np.int32))
-            edges = pa.array(np.arange(len(cells) + 1, dtype=np.int32) << CELL_BITS)
+                ranges = (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+                sketches.append(np.packbits(np.bincount(ranges, minlength=1 << SKETCH_BITS) & 1).view(np.int64))
+            flat = pa.array(np.concatenate(sketches) if sketches else np.empty(0, np.int64))
+            edges = pa.array(np.arange(len(sketches) + 1, dtype=np.int32) * ((1 << SKETCH_BITS) // 64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.ListArray.from_arrays(edges, flat)],
-                ["doc_id", "n_shingles", "set_id", "cells"],
+                ["doc_id", "n_shingles", "set_id", "sketch"],
             )
 
     return describe
@@ -131,23 +134,34 @@ def _prefixes(width: int, percent: int, frequencies) -> Callable[[Iterator[pa.Re
 
 
 def _may_agree(percent: int, n: str, pos: str, other_n: str, other_pos: str) -> Column:
-    """Length and positional filters for two sets that share the shingle at these positions."""
+    """Length and positional filters for two sets whose first common shingle has these positions.
+
+    Nothing before it is common. Where two similar sets share several prefix
+    shingles, the row of the first one passes, and that is enough.
+    """
     n, pos, other_n, other_pos = (F.col(c) for c in (n, pos, other_n, other_pos))
-    most = F.least(pos, other_pos) + 1 + F.least(n - pos, other_n - other_pos) - 1
+    most = F.least(n - pos, other_n - other_pos)
     return (F.least(n, other_n) * 100 >= F.greatest(n, other_n) * percent) & (
         most * (100 + percent) >= (n + other_n) * percent
     )
 
 
 def _suffix_filter(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose shingle counts by hash range already rule the similarity out."""
-    side = described.select("doc_id", "n_shingles", "cells")
-    left = side.toDF("a", "n_a", "cells_a")
-    right = side.toDF("b", "n_b", "cells_b")
-    common = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    """Drop pairs whose sets differ in too many shingles wherever these stand.
+
+    Each hash range that holds an odd number in one set and an even number in the
+    other has at least one shingle that only one of them has.
+    """
+    side = described.select("doc_id", "n_shingles", "sketch")
+    left = side.toDF("a", "n_a", "sketch_a")
+    right = side.toDF("b", "n_b", "sketch_b")
+    differing = F.aggregate(
+        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+    )
+    total = F.col("n_a") + F.col("n_b")
     return (
         pairs.join(left, "a").join(right, "b")
-        .where(common * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+        .where((total - differing) * (100 + percent) >= total * (2 * percent))
         .select("a", "b").distinct()
     )
 
@@ -183,11 +197,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     known = docs.where("doc_id IS NOT NULL")
     frequencies = spark.sparkContext.broadcast(shingle_frequencies(docs, width))
     described = staged(
-        docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id binary, cells array<int>"), "shingle-sets"
+        docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id binary, sketch array<long>"), "shingle-sets"
     )
     classes = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
     members = staged(
-        described.drop("cells").join(classes, "set_id", "left")
+        described.drop("sketch").join(classes, "set_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")),
         "shingle-classes",
     )

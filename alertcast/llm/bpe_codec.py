@@ -114,13 +114,21 @@ def _codec(vocabulary: str) -> Codec:
     return Codec(Vocabulary.parse(vocabulary))
 
 
-def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    kept = [k for k, column in enumerate(batch.schema.names) if column != name]
+def _with_columns(batch: pa.RecordBatch, made: dict[str, pa.Array]) -> pa.RecordBatch:
+    kept = [k for k, column in enumerate(batch.schema.names) if column not in made]
     return pa.RecordBatch.from_arrays(
-        [*(batch.column(k) for k in kept), values], [*(batch.schema.names[k] for k in kept), name]
+        [*(batch.column(k) for k in kept), *made.values()], [*(batch.schema.names[k] for k in kept), *made]
     )
 
 
+def _encoded(codec: Codec, texts: pa.Array) -> pa.Array:
+    return pa.array(codec.encode(texts.fill_null("").to_pylist()), pa.binary())
+
+
+def _decoded(codec: Codec, tokens: pa.Array) -> pa.Array:
+    return pa.array([codec.decode(ids or b"") for ids in tokens.to_pylist()], pa.string())
+
+
 class BytePairTokenizer:
     """Encodes and decodes columns of a DataFrame with one tokenizer file."""
 
@@ -128,7 +136,7 @@ class BytePairTokenizer:
         ship_package(spark)
         self.shared = spark.sparkContext.broadcast(read_vocabulary(path))
 
-    def _mapped(self, df: DataFrame, source: str, target: str, kind: str, make: Callable) -> DataFrame:
+    def _mapped(self, df: DataFrame, source: str, kinds: dict[str, str], make: Callable) -> DataFrame:
         shared = self.shared
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,22 +144,26 @@ class BytePairTokenizer:
             for whole in batches:
                 for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                     batch = whole.slice(at, ROWS_AT_ONCE)
-                    yield _with_column(batch, target, make(codec, batch.column(batch.schema.names.index(source))))
+                    yield _with_columns(batch, make(codec, batch.column(batch.schema.names.index(source))))
 
-        rest = df.drop(target)
+        rest = df.drop(*kinds)
         fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields]
-        return df.select(*(f"`{name}`" for name in rest.columns)).mapInArrow(run, ", ".join([*fields, f"{target} {kind}"]))
+        fields += [f"{name} {kind}" for name, kind in kinds.items()]
+        return df.select(*(f"`{name}`" for name in rest.columns)).mapInArrow(run, ", ".join(fields))
 
     def encode(self, df: DataFrame, text: str = "text") -> DataFrame:
         """Add ``tokens``: packed little-endian unsigned 32-bit ids of the whole text."""
-        return self._mapped(
-            df, text, "tokens", "binary",
-            lambda codec, column: pa.array(codec.encode(column.fill_null("").to_pylist()), pa.binary()),
-        )
+        return self._mapped(df, text, {"tokens": "binary"}, lambda codec, column: {"tokens": _encoded(codec, column)})
 
     def decode(self, df: DataFrame, tokens: str = "tokens") -> DataFrame:
         """Add ``decoded``: the text of packed ids."""
-        return self._mapped(
-            df, tokens, "decoded", "string",
-            lambda codec, column: pa.array([codec.decode(ids or b"") for ids in column.to_pylist()], pa.string()),
-        )
+        return self._mapped(df, tokens, {"decoded": "string"}, lambda codec, column: {"decoded": _decoded(codec, column)})
+
+    def encode_and_decode(self, df: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``tokens`` and ``decoded``, the text they decode to, in one pass with one worker a task."""
+
+        def make(codec: Codec, column: pa.Array) -> dict[str, pa.Array]:
+            tokens = _encoded(codec, column)
+            return {"tokens": tokens, "decoded": _decoded(codec, tokens)}
+
+        return self._mapped(df, text, {"tokens": "binary", "decoded": "string"}, make)

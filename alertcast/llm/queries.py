@@ -69,8 +69,7 @@ def tokenizer_file(name: str) -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     tokenizer = BytePairTokenizer(spark, path or tokenizer_file("word_bpe_49k.json"))
-    encoded = tokenizer.encode(_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return tokenizer.decode(encoded.drop("text")).select(
+    return tokenizer.encode_and_decode(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

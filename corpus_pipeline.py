@@ -47,8 +47,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of what they decode to for readers to check against."""
     tokenizer = BytePairTokenizer(spark, tokenizer_file(TOKENIZER))
-    encoded = tokenizer.encode(docs.select("doc_id", "lang", "source", "text")).drop("text")
-    return tokenizer.decode(encoded).select(
+    return tokenizer.encode_and_decode(docs.select("doc_id", "lang", "source", "text")).select(
         "doc_id", "lang", "source", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -4,9 +4,9 @@ Version resolution is an as-of join: each promotion is valid from its
 ``promoted_at`` until the model's next promotion. Validity intervals are cut
 into days and joined on ``(model_name, day)``, so rows of a hot model spread
 over as many join keys as there are days and each row meets only the one or
-two intervals of its own day. Linear models are scored as a join of exploded
-feature maps with coefficient rows, entirely in the JVM; boosted-tree
-documents are scored in Arrow batches.
+two intervals of its own day. Stored models, linear or trees, become one row per
+version that is joined to the request rows and evaluated there with array
+functions; boosted-tree documents are scored in Arrow batches.
 """
 
 import json
@@ -22,8 +22,8 @@ from alertcast.operators.registry import distinct_versions
 UNKNOWN_MODEL = "unknown_model"
 EMPTY = "empty"
 MISSING_FEATURE = "missing_feature"
+NO_ARTIFACT = "no_artifact"
 OK = "ok"
-INTERCEPT = "intercept"
 
 
 def _day(ts: Column) -> Column:
@@ -93,16 +93,69 @@ def check_rows(rows: DataFrame, promotions: DataFrame, versions: DataFrame) -> D
     return checked.withColumn("batch_ok", batch_ok)
 
 
-def score_linear(checked: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """Add ``prediction`` for rows of ok batches from a coefficient table
-    ``(model_name, version, term, weight)`` with term ``intercept`` for the constant."""
-    ok = checked.where("batch_ok").select("score_id", "model_name", "version", F.explode("features").alias("term", "value"))
-    terms = ok.join(coefficients, ["model_name", "version", "term"])
-    sums = terms.groupBy("score_id").agg(F.sum(F.col("value") * F.col("weight")).alias("_s"))
-    intercepts = coefficients.where(F.col("term") == INTERCEPT).select("model_name", "version", F.col("weight").alias("_b"))
-    out = checked.join(sums, "score_id", "left").join(intercepts, ["model_name", "version"], "left")
-    pred = F.when(F.col("batch_ok"), F.coalesce(F.col("_s"), F.lit(0.0)) + F.coalesce(F.col("_b"), F.lit(0.0)))
-    return out.withColumn("prediction", pred).drop("_s", "_b")
+def scoring_models(artifacts: DataFrame) -> DataFrame:
+    """``model_name, version, intercept, weights, leaves`` from stored artifacts.
+
+    Each leaf comes with its value and the path of tests that leads to it from
+    the root, so a row falls on the one leaf per tree whose tests all agree with
+    it. Leaves that no path from the root reaches are left out. Repeated
+    artifacts count once.
+    """
+    key = ["model_name", "version"]
+    stored = artifacts.dropDuplicates(key)
+    nodes = stored.select(*key, F.explode("nodes").alias("n")).select(*key, "n.*")
+    below_root = F.expr(
+        "filter(transform(sequence(0, length(bin(node)) - 1), k -> shiftright(node, k)), child -> child > 1)"
+    )
+    steps = (
+        nodes.where("split_on IS NULL")
+        .withColumn("depth", F.size(below_root))
+        .select(*key, "tree", "node", "value", "depth", F.explode_outer(below_root).alias("child"))
+        .withColumn("parent", F.shiftright("child", 1))
+    )
+    splits = nodes.where("split_on IS NOT NULL").select(*key, "tree", F.col("node").alias("parent"), "split_on", "threshold")
+    step = F.struct("split_on", "threshold", (F.col("child") % 2 == 0).alias("below"))
+    leaves = (
+        steps.join(splits, [*key, "tree", "parent"], "left")
+        .groupBy(*key, "tree", "node", "value", "depth")
+        .agg(F.collect_list(F.when(F.col("split_on").isNotNull(), step)).alias("path"))
+        .where(F.size("path") == F.col("depth"))
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("value", "path")).alias("leaves"))
+    )
+    return stored.select(*key, "intercept", "weights").join(leaves, key, "left")
+
+
+def model_output(features: Column) -> Column:
+    """Output of the model in ``feature_columns, intercept, weights, leaves`` for a map of inputs."""
+
+    def add(total: Column, x: Column) -> Column:
+        return total + x
+
+    def reached(leaf: Column) -> Column:
+        def agrees(step: Column) -> Column:
+            # NaN sorts above every number, so it is below no threshold.
+            below = F.try_element_at(features, step["split_on"]) < step["threshold"]
+            return F.coalesce(below, F.lit(False)) == step["below"]
+
+        return F.forall(leaf["path"], agrees)
+
+    terms = F.zip_with(
+        F.slice("feature_columns", 1, F.size("weights")), "weights", lambda name, w: F.try_element_at(features, name) * w
+    )
+    values = F.transform(F.filter("leaves", reached), lambda leaf: leaf["value"])
+    trees = F.coalesce(F.aggregate(values, F.lit(0.0), add), F.lit(0.0))
+    return F.col("intercept") + F.aggregate(terms, F.lit(0.0), add) + trees
+
+
+def predict_rows(checked: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``has_model`` and, for rows of ok batches whose version has a stored model, ``prediction``."""
+    key = ["model_name", "version"]
+    joined = checked.join(models.withColumn("has_model", F.lit(True)), key, "left")
+    prediction = F.when(F.col("batch_ok") & F.col("has_model"), model_output(F.col("features")))
+    return joined.withColumns(
+        {"prediction": prediction, "has_model": F.coalesce("has_model", F.lit(False))}
+    ).drop("intercept", "weights", "leaves")
 
 
 def booster_predictions(df: DataFrame, model_json: str) -> Column:

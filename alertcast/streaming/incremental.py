@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``source_dir`` (oldest first), a few per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``source_dir``; all that have arrived form one micro-batch unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:

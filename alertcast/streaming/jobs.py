@@ -162,7 +162,7 @@ def score_stream(
     checkpoint_dir: str,
     versions: DataFrame,
     promotions: DataFrame,
-    coefficients: DataFrame,
+    models: DataFrame,
 ) -> None:
     """Score arriving request rows; a request batch split across micro-batches is
     rescored whole from the landed rows, and the view keeps the latest scoring."""
@@ -175,15 +175,16 @@ def score_stream(
         landed = landed.dropDuplicates(["score_id"])
         touched = spark.read.parquet(f"{sink_dir}/landed/batch_id={batch_id}").select(F.col("request_batch").alias("batch_id")).distinct()
         rows = landed.join(touched, "batch_id", "left_semi")
-        scored = score_rows(rows, versions, promotions, coefficients)
+        scored = score_rows(rows, versions, promotions, models)
         write_batch(scored.withColumnRenamed("batch_id", "request_batch"), f"{sink_dir}/scores", batch_id)
 
     run_available(read_stream(spark, source_dir, SCORING_ROWS), process, checkpoint_dir)
 
 
-def score_rows(rows: DataFrame, versions: DataFrame, promotions: DataFrame, coefficients: DataFrame) -> DataFrame:
+def score_rows(rows: DataFrame, versions: DataFrame, promotions: DataFrame, models: DataFrame) -> DataFrame:
+    """Check request rows and predict those of valid batches with ``scoring.scoring_models`` rows."""
     checked = scoring.check_rows(rows, promotions, versions)
-    return scoring.score_linear(checked, coefficients).select(
+    return scoring.predict_rows(checked, models).select(
         "score_id", "batch_id", "region", "model_name", "version", "status", "missing", "batch_ok", "prediction"
     )
 

@@ -111,6 +111,29 @@ FEATURE_BASELINES = StructType(
     ]
 )
 
+MODEL_ARTIFACTS = StructType(
+    [
+        StructField("model_name", StringType()),
+        StructField("version", StringType()),
+        StructField("intercept", DoubleType()),
+        StructField("weights", ArrayType(DoubleType())),
+        StructField(
+            "nodes",
+            ArrayType(
+                StructType(
+                    [
+                        StructField("tree", IntegerType()),
+                        StructField("node", IntegerType()),
+                        StructField("split_on", StringType()),
+                        StructField("threshold", DoubleType()),
+                        StructField("value", DoubleType()),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
 SCHEMAS: dict[str, StructType] = {
     "areas": AREAS,
     "alert_rows": ALERT_ROWS,
@@ -120,6 +143,7 @@ SCHEMAS: dict[str, StructType] = {
     "model_promotions": MODEL_PROMOTIONS,
     "scoring_rows": SCORING_ROWS,
     "feature_baselines": FEATURE_BASELINES,
+    "model_artifacts": MODEL_ARTIFACTS,
 }
 
 

@@ -6,8 +6,10 @@ distinct documents that hold each line are counted per host, lines above the
 limit are removed, and documents left with little text are rejected, as are
 those that fail the base rules (too few words, mostly repeated phrases).
 
-Copies must not turn a text's own lines into boilerplate: documents whose lines
-agree in their smallest hash, leaving the counted line aside, count as one.
+Copies must not turn a text's own lines into boilerplate: equal texts count
+once, and so do the versions of one text. Among the texts that hold a line, the
+most widespread one is found, and those whose three-word phrases agree with it
+as a whole are its versions. Pages that only share their menus stay apart.
 
 Rows: a null text has no words and fails the base rules; documents without a
 source form one host; repeated rows get equal results; further columns stay
@@ -25,6 +27,8 @@ MAX_DOCUMENTS = 100
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_LEFT_PERCENT = 20
+VERSION_PERCENT = 80
+SKETCH_PHRASES = 64
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -43,7 +47,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Word, symbol, line and phrase counts of each document, without any shuffle."""
+    """Word, symbol, line and phrase counts of each document, without any shuffle.
+
+    ``sketch`` has the smallest hashes of the document's phrases, a fair sample of them.
+    """
     counted = _keyed(docs).select(
         "doc_id", "_host", "_content",
         split_words(F.col("_text")).alias("words"),
@@ -71,13 +78,32 @@ def text_measures(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("""aggregate(transform(places, (place, i) -> least(3, coalesce(get(places, i + 1) - place, 3))),
                             0L, (total, n) -> total + n)""").alias("n_repeat_words"),
+        F.slice(F.array_distinct("phrases.phrase"), 1, SKETCH_PHRASES).alias("sketch"),
+    )
+
+
+def _further_versions(holders: DataFrame) -> DataFrame:
+    """(_host, line, versions): how many texts with the line are further versions of the most widespread one.
+
+    ``holders`` has the sketch of every text that holds a line. Versions of a text
+    mostly agree in their few smallest phrases, which single out a large group.
+    """
+    line = ["_host", "line"]
+    groups = holders.groupBy(*line, F.slice("sketch", 1, 4).alias("start")).agg(F.count("*").alias("texts"), F.min("sketch").alias("widest"))
+    widest = groups.groupBy(*line).agg(F.max(F.struct("texts", "widest")).alias("group")).select(*line, "group.widest")
+    sample = F.slice(F.sort_array(F.array_union("sketch", "widest")), 1, SKETCH_PHRASES)
+    common = F.size(F.array_intersect(sample, F.array_intersect("sketch", "widest")))
+    return (
+        holders.join(widest, line).where((common > 0) & (common * 100 >= F.size(sample) * VERSION_PERCENT))
+        .groupBy(*line).agg((F.count("*") - 1).alias("versions"))
     )
 
 
-def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, measured: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """(_host, _content, place, line, n_words): a text's lines that too many documents of its host hold.
 
-    Copies of a text within a host give their lines once.
+    ``measured`` has the text measures of ``docs``. Copies of a text within a host
+    give their lines once.
     """
     hashed = _keyed(docs).select(
         "_host", "_content",
@@ -89,39 +115,39 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
             lambda words: F.struct(F.xxhash64(words).alias("line"), F.size(words).alias("n_words")),
         ),
     )
-    smallest = F.slice(F.array_sort(F.array_distinct(F.col("lines.line"))), 1, 2)
     lines = staged(
-        hashed.select("_host", "_content", smallest.alias("smallest"), F.posexplode("lines").alias("place", "x"))
-        .select("_host", "_content", "place", "x.line", "x.n_words", "smallest")
-        .withColumn(
-            "document",
-            F.when(F.col("smallest")[0] != F.col("line"), F.col("smallest")[0]).otherwise(F.get("smallest", F.lit(1))),
-        )
-        .drop("smallest").distinct(),
+        hashed.select("_host", "_content", F.posexplode("lines").alias("place", "x"))
+        .select("_host", "_content", "place", "x.line", "x.n_words").distinct(),
         "line-hashes",
     )
-    frequent = (
-        lines.select("_host", "line", "document").distinct()
-        .groupBy("_host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+    texts = lines.select("_host", "line", "_content").distinct()
+    widespread = texts.groupBy("_host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
+    common = staged(lines.join(widespread, ["_host", "line"]), "common-lines")
+    sketches = measured.select("_host", "_content", "sketch").distinct()
+    holders = staged(
+        common.select("_host", "line", "_content").distinct().join(sketches, ["_host", "_content"]), "common-line-texts"
+    )
+    return (
+        common.join(_further_versions(holders), ["_host", "line"], "left")
+        .where(F.col("texts") - F.coalesce("versions", F.lit(0)) > max_documents).drop("texts", "versions")
     )
-    return lines.join(frequent.select("_host", "line"), ["_host", "line"], "left_semi")
 
 
 def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """One row per document: the text measures, base_failed, n_boilerplate_words and kept."""
-    lost = boilerplate_lines(docs, max_documents).groupBy("_host", "_content").agg(
-        F.sum("n_words").alias("lost"), F.collect_set("line").alias("boilerplate")
-    )
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
     left = (F.col("n_words") - F.col("n_boilerplate_words")) * 100 >= F.col("n_words") * MIN_LEFT_PERCENT
     # Written first: a filter on the verdict would otherwise be pushed below the word
     # arrays and split the text again for every word.
     measured = staged(text_measures(docs), "text-measures")
+    lost = boilerplate_lines(docs, measured, max_documents).groupBy("_host", "_content").agg(
+        F.sum("n_words").alias("lost"), F.collect_set("line").alias("boilerplate")
+    )
     return (
         measured.join(lost, ["_host", "_content"], "left")
         .withColumn("n_boilerplate_words", F.coalesce("lost", F.lit(0)))
         .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & left)
-        .drop("lost")
+        .drop("lost", "sketch")
     )
 
 

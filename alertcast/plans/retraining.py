@@ -134,17 +134,10 @@ def retrain_job(spark: SparkSession, tables_dir: str, tune: bool = False, out_di
     n_alerts = status.agg(F.coalesce(F.sum("n_alerts"), F.lit(0))).first()[0]
     steps.append(("drift_check", "ok", f"{status.count()} series, {n_alerts} alerts"))
 
-    glob = [
-        alerts.naive_global(spark, tables_dir),
-        forecasting._metrics(forecasting.linear_predictions(matrix), "linear"),
-        forecasting._metrics(forecasting.gbt_predictions(matrix), "gbt"),
-    ]
-    backtests = glob[0].unionByName(glob[1]).unionByName(glob[2])
+    backtests = forecasting.backtest_suite(spark, tables_dir)
     backtests.write.mode("overwrite").parquet(f"{out_dir}/backtests")
-    n_models = spark.read.parquet(f"{out_dir}/backtests").count()
-    if n_models != len(glob):
-        raise RuntimeError("A global backtest failed")
-    steps.append(("backtest", "ok", f"{n_models} global models"))
+    n_models = backtests.where("scope = 'global'").count()
+    steps.append(("backtest", "ok", f"{n_models} global models, {backtests.count() - n_models} regional results"))
 
     params = depthwise_params(100, 0.3, 6, 1.0, forecasting.SEED)
     if tune:

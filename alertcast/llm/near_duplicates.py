@@ -103,7 +103,8 @@ def _prefixes(width: int, percent: int, frequencies) -> Callable[[Iterator[pa.Re
     """(shingle, part, doc_id, n, pos) for the rarest shingles of each document.
 
     ``part`` splits the few shingles that stand out as very frequent, so none of
-    them gathers its documents in one task.
+    them gathers its documents in one task. Their parts are numbered from 1, and
+    part 0 holds all documents of a shingle.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +121,8 @@ def _prefixes(width: int, percent: int, frequencies) -> Callable[[Iterator[pa.Re
                 length = n + percent * -n // 100 + 1
                 first = np.argsort(table[buckets], kind="stable")[:length]
                 keys.append(shingles[first].view(np.int64))
-                splits.append(int(doc_id) % parts[buckets[first]])
+                split = parts[buckets[first]]
+                splits.append(np.where(split > 1, int(doc_id) % split + 1, 0))
                 docs.append(np.full(length, doc_id, np.int64))
                 sizes.append(np.full(length, n, np.int32))
                 places.append(np.arange(length, dtype=np.int32))

@@ -1,10 +1,11 @@
 """Benchmark decontamination with a distributed positional inverted index.
 
 Benchmark items are cut into windows of ten words. Each window is looked up by
-its rarest term: the index stores, for those terms only, every position in the
-corpus together with the terms around it. A posting is moved by the term's
-offset in the window, and the remaining terms are matched at their own offsets:
-all of them for an exact phrase, a share of them for a proximity match.
+its rarest terms, one more than may differ, so every match has one of them: the
+index stores, for those terms only, every position in the corpus together with
+the terms around it. A posting is moved by the term's offset in the window, and
+the remaining terms are matched at their own offsets: all of them for an exact
+phrase, a share of them for a proximity match.
 
 The benchmark is the query set. It is broadcast in blocks of a fixed number of
 bytes, so a larger benchmark takes more passes and not more memory.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from alertcast.llm.staging import staged
 
 WINDOW_WORDS = 10
+NEAR_SHARE = 0.9
 BLOCK_BYTES = 8 << 20
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -59,8 +61,16 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("content"), terms(F.col("text")).alias("words"))
 
 
-def _anchored(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Windows whose terms all occur in the corpus, with their rarest term and its offset."""
+def _least_equal(share: float) -> Column:
+    """How many terms of a phrase a match must have."""
+    return F.ceil(F.round(F.size("phrase") * F.lit(float(share)), 6)).cast("int")
+
+
+def _anchored(docs: DataFrame, windows: DataFrame, share: float) -> DataFrame:
+    """Windows with their rarest terms and the offsets of these, one more than may differ.
+
+    Terms that the corpus lacks are the rarest and have no postings.
+    """
     vocabulary = windows.select(F.explode("phrase").alias("term")).distinct()
     found = staged(
         _keyed(docs).select(F.explode("words").alias("term")).join(F.broadcast(vocabulary), "term").groupBy("term").count(),
@@ -68,9 +78,10 @@ def _anchored(docs: DataFrame, windows: DataFrame) -> DataFrame:
     )
     placed = windows.select("item_id", "phrase", F.posexplode("phrase").alias("offset", "term"))
     return (
-        placed.join(F.broadcast(found), "term")
-        .groupBy("item_id", "phrase").agg(F.min(F.struct("count", "term", "offset")).alias("rarest"), F.count("*").alias("found"))
-        .where("found = size(phrase)").select("item_id", "phrase", "rarest.term", "rarest.offset")
+        placed.join(F.broadcast(found), "term", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+        .groupBy("item_id", "phrase").agg(F.sort_array(F.collect_list(F.struct("count", "term", "offset"))).alias("rarest"))
+        .select("item_id", "phrase", F.explode(F.slice("rarest", F.lit(1), F.size("phrase") - _least_equal(share) + 1)).alias("x"))
+        .where("x.count > 0").select("item_id", "phrase", "x.term", "x.offset")
     )
 
 
@@ -88,15 +99,15 @@ def _postings(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS, share: float = 1.0) -> DataFrame:
-    """(doc_id, content, item_id, start, length): where windows of the items occur in documents.
+    """(doc_id, content, item_id, start, length, exact): where windows of the items occur in documents.
 
     With ``share`` 1 the windows are exact phrases. A smaller share also returns
     proximity matches: places where at least that share of the window's terms
-    stand at their own offsets around the rarest one.
+    stand at their own offsets.
     """
     found = []
     for block in _blocks(items):
-        anchored = staged(_anchored(docs, item_windows(block, width)), "anchored-windows")
+        anchored = staged(_anchored(docs, item_windows(block, width), share), "anchored-windows")
         postings = staged(_postings(docs, anchored.select("term").distinct(), width), "postings")
         met = postings.join(F.broadcast(anchored), "term").where("place >= offset").withColumn(
             "there", F.expr("slice(around, place - offset - first + 1, size(phrase))")
@@ -105,28 +116,41 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, width: int = WINDOW_WOR
             met = met.where("there = phrase")
         else:
             agree = F.size(F.filter(F.zip_with("there", "phrase", lambda x, y: x.eqNullSafe(y)), lambda same: same))
-            met = met.where(agree >= F.ceil(F.size("phrase") * share))
-        found.append(met.select("doc_id", "content", "item_id", (F.col("place") - F.col("offset")).alias("start"), F.size("there").alias("length")))
+            met = met.where(agree >= _least_equal(share))
+        found.append(met.select(
+            "doc_id", "content", "item_id", (F.col("place") - F.col("offset")).alias("start"), F.size("there").alias("length"),
+            (F.col("there") == F.col("phrase")).alias("exact"),
+        ))
     return reduce(DataFrame.unionByName, found)
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit words inside matches, and the sorted item_ids."""
-    matches = staged(benchmark_matches(docs, items, width).distinct(), "benchmark-matches")
+    """One row per document: doc_id, n_words, n_hit words inside exact matches, and the sorted item_ids.
+
+    n_near_hit and near_items also count proximity matches.
+    """
+    matches = staged(benchmark_matches(docs, items, width, NEAR_SHARE).distinct(), "benchmark-matches")
     key = ["doc_id", "content"]
     hit = (
-        matches.select(*key, "start", "length").distinct()
-        .select(*key, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("place")).distinct()
-        .groupBy(*key).agg(F.count("*").alias("n_hit"))
+        matches.select(*key, "start", "length", "exact").distinct()
+        .select(*key, "exact", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("place"))
+        .groupBy(*key, "place").agg(F.max("exact").alias("exact"))
+        .groupBy(*key).agg(F.count_if("exact").alias("n_hit"), F.count("*").alias("n_near_hit"))
     )
-    sources = matches.select(*key, F.col("item_id").cast("string").alias("item_id")).distinct().groupBy(*key).agg(
-        F.array_sort(F.collect_list("item_id")).alias("items")
+    sources = (
+        matches.groupBy(*key, F.col("item_id").cast("string").alias("item_id")).agg(F.max("exact").alias("exact"))
+        .groupBy(*key).agg(
+            F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item_id")))).alias("items"),
+            F.array_sort(F.collect_list("item_id")).alias("near_items"),
+        )
     )
-    per_text = hit.join(sources, [hit[c].eqNullSafe(sources[c]) for c in key]).select(hit["doc_id"], hit["content"], "n_hit", "items")
+    per_text = hit.join(sources, [hit[c].eqNullSafe(sources[c]) for c in key]).select(hit["doc_id"], hit["content"], "n_hit", "items", "n_near_hit", "near_items")
     counted = _keyed(docs).select("doc_id", "content", F.size("words").cast("long").alias("n_words"))
     return counted.join(per_text, [counted[c].eqNullSafe(per_text[c]) for c in key], "left").select(
         counted["doc_id"], "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("n_near_hit", F.lit(0)).alias("n_near_hit"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
     )
 
 

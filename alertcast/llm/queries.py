@@ -51,6 +51,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near_hit", F.size("near_items").cast("long").alias("n_near_items"),
     )
 
 

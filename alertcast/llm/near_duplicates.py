@@ -168,7 +168,7 @@ def _suffix_filter(pairs: DataFrame, described: DataFrame, percent: int) -> Data
     )
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def verified_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
         met.where("doc <> pivot").where(_may_agree(percent, "n", "pos", "pivot_n", "pivot_pos"))
         .select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
     )
-    links = staged(_verified(_suffix_filter(with_pivot, described, percent), known, width, percent), "pivot-links")
+    links = staged(verified_links(_suffix_filter(with_pivot, described, percent), known, width, percent), "pivot-links")
 
     roots = connected_components(links)
     placed = (
@@ -244,7 +244,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
         .where(_may_agree(percent, "n", "pos", "n_b", "pos_b"))
         .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
     )
-    crossing = _verified(_suffix_filter(across, described, percent), known, width, percent)
+    crossing = verified_links(_suffix_filter(across, described, percent), known, width, percent)
     groups = connected_components(links.unionByName(crossing))
     return members.join(groups.toDF("class_id", "root"), "class_id", "left").select(
         "doc_id", "n_shingles", "class_id", F.coalesce("root", "class_id").alias("component_id")

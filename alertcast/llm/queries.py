@@ -11,10 +11,12 @@ from alertcast.llm import (
     contamination,
     licenses,
     line_rules,
+    minhash_groups,
     near_duplicates,
     quality_model,
     repeats,
     sharding,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -107,3 +109,16 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the labels is held out."""
     labels = _table(spark, tables_dir, "labels").where(~_fold(4, 2)).select("doc_id", F.col("toxic").alias("label"))
     return _scored(toxicity.toxicity_scores(_table(spark, tables_dir, "documents"), labels), _fold(4, 2), toxicity.THRESHOLD)
+
+
+def closest_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document under the stricter similarity of the MinHash join, and whether it stays."""
+    groups = minhash_groups.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"), "class_id")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, path: str | None = None, other_path: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers share the bytes of every document."""
+    return token_alignment.alignment_report(
+        _table(spark, tables_dir, "documents"), path or tokenizer_file("byte_bpe_50k.json"), other_path or tokenizer_file("piece_bpe_32k.model")
+    )

@@ -156,5 +156,6 @@ def contamination_report(docs: DataFrame, items: DataFrame, width: int = WINDOW_
 
 def uncontaminated(docs: DataFrame, items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """The documents, with all their columns, in which no window of the items occurs."""
-    hit = benchmark_matches(docs, items, width).select(F.col("content").alias("_content")).distinct()
-    return docs.join(hit, F.xxhash64("text") == F.col("_content"), "left_anti")
+    hit = benchmark_matches(docs, items, width).select("content").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("content"))
+    return rows.join(hit, "content", "left_anti").select("row.*")

@@ -2,18 +2,14 @@
 
 A line found in many documents of one host (the ``source`` column) is
 boilerplate: menus, footers, notices. Lines are hashed without case and spacing, the
-distinct documents that hold each line are counted per host, lines above the
-limit are removed, and documents left with little text are rejected, as are
-those that fail the base rules (too few words, mostly repeated phrases).
-
-Copies must not turn a text's own lines into boilerplate: equal texts count
-once, and so do the versions of one text. Among the texts that hold a line, the
-most widespread one is found, and those whose three-word phrases agree with it
-as a whole are its versions. Pages that only share their menus stay apart.
+distinct texts that hold each line are counted per host, lines above the limit are
+removed, and documents left with little text are rejected, as are those that fail
+the base rules (too few words, mostly repeated phrases).
 
 Rows: a null text has no words and fails the base rules; documents without a
-source form one host; repeated rows get equal results; further columns stay
-untouched in ``kept_documents`` and are ignored elsewhere.
+source form one host; equal texts of a host count once and get equal results;
+further columns stay untouched in ``kept_documents``, whatever their names, and are
+ignored elsewhere.
 """
 
 from __future__ import annotations
@@ -27,8 +23,6 @@ MAX_DOCUMENTS = 100
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_LEFT_PERCENT = 20
-VERSION_PERCENT = 80
-SKETCH_PHRASES = 64
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -38,24 +32,28 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, BLANKS), "")
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _line_digest(line: Column) -> Column:
+    return _digest(F.concat_ws(" ", split_words(F.lower(line))))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add host and text hash: verdicts depend on these alone."""
+    """The document as ``row``, its text, and its host and text digest: verdicts depend on these alone."""
     text = F.coalesce("text", F.lit(""))
-    return docs.withColumns({
-        "_text": text, "_host": F.coalesce(F.col("source").cast("string"), F.lit("")), "_content": F.xxhash64(text, F.length(text)),
-    })
+    host = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    return docs.select(F.struct("*").alias("row"), text.alias("text"), host.alias("host"), _digest(text).alias("content"))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Word, symbol, line and phrase counts of each document, without any shuffle.
-
-    ``sketch`` has the smallest hashes of the document's phrases, a fair sample of them.
-    """
+    """Word, symbol, line and phrase counts of each document, without any shuffle."""
     counted = _keyed(docs).select(
-        "doc_id", "_host", "_content",
-        split_words(F.col("_text")).alias("words"),
-        F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        F.size(F.regexp_extract_all("_text", F.lit(SYMBOLS), F.lit(0))).alias("n_symbols"),
+        "row.doc_id", "host", "content",
+        split_words(F.col("text")).alias("words"),
+        F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        F.size(F.regexp_extract_all("text", F.lit(SYMBOLS), F.lit(0))).alias("n_symbols"),
     )
     phrases = counted.withColumn(
         "phrases",
@@ -71,65 +69,36 @@ def text_measures(docs: DataFrame) -> DataFrame:
                       x -> x.place)""")),
     )
     return repeats.select(
-        "doc_id", "_host", "_content",
+        "doc_id", "host", "content",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("""aggregate(transform(places, (place, i) -> least(3, coalesce(get(places, i + 1) - place, 3))),
                             0L, (total, n) -> total + n)""").alias("n_repeat_words"),
-        F.slice(F.array_distinct("phrases.phrase"), 1, SKETCH_PHRASES).alias("sketch"),
-    )
-
-
-def _further_versions(holders: DataFrame) -> DataFrame:
-    """(_host, line, versions): how many texts with the line are further versions of the most widespread one.
-
-    ``holders`` has the sketch of every text that holds a line. Versions of a text
-    mostly agree in their few smallest phrases, which single out a large group.
-    """
-    line = ["_host", "line"]
-    groups = holders.groupBy(*line, F.slice("sketch", 1, 4).alias("start")).agg(F.count("*").alias("texts"), F.min("sketch").alias("widest"))
-    widest = groups.groupBy(*line).agg(F.max(F.struct("texts", "widest")).alias("group")).select(*line, "group.widest")
-    sample = F.slice(F.sort_array(F.array_union("sketch", "widest")), 1, SKETCH_PHRASES)
-    common = F.size(F.array_intersect(sample, F.array_intersect("sketch", "widest")))
-    return (
-        holders.join(widest, line).where((common > 0) & (common * 100 >= F.size(sample) * VERSION_PERCENT))
-        .groupBy(*line).agg((F.count("*") - 1).alias("versions"))
     )
 
 
-def boilerplate_lines(docs: DataFrame, measured: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(_host, _content, place, line, n_words): a text's lines that too many documents of its host hold.
+def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """(host, content, lines): the lines of a text that too many texts of its host hold.
 
-    ``measured`` has the text measures of ``docs``. Copies of a text within a host
-    give their lines once.
+    ``lines`` has place, digest and n_words of each. Texts are counted in two steps,
+    so a line that stands in a large part of all documents is no hot key.
     """
-    hashed = _keyed(docs).select(
-        "_host", "_content",
-        F.transform(F.split(F.lower("_text"), "\n"), split_words).alias("lines"),
-    ).withColumn(
-        "lines",
-        F.transform(
-            F.filter("lines", lambda words: F.size(words) > 0),
-            lambda words: F.struct(F.xxhash64(words).alias("line"), F.size(words).alias("n_words")),
-        ),
+    split = F.filter(
+        F.transform(F.split("text", "\n"), lambda line: F.struct(_line_digest(line).alias("line"), F.size(split_words(line)).alias("n_words"))),
+        lambda line: line["n_words"] > 0,
     )
     lines = staged(
-        hashed.select("_host", "_content", F.posexplode("lines").alias("place", "x"))
-        .select("_host", "_content", "place", "x.line", "x.n_words").distinct(),
-        "line-hashes",
+        _keyed(docs).select("host", "content", F.posexplode(split).alias("place", "x")).select("host", "content", "place", "x.*"), "line-digests"
     )
-    texts = lines.select("_host", "line", "_content").distinct()
-    widespread = texts.groupBy("_host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > max_documents)
-    common = staged(lines.join(widespread, ["_host", "line"]), "common-lines")
-    sketches = measured.select("_host", "_content", "sketch").distinct()
-    holders = staged(
-        common.select("_host", "line", "_content").distinct().join(sketches, ["_host", "_content"]), "common-line-texts"
+    widespread = staged(
+        lines.select("host", "line", "content").distinct().groupBy("host", "line").agg(F.count("*").alias("texts"))
+        .where(F.col("texts") > max_documents).select("host", "line"),
+        "widespread-lines",
     )
-    return (
-        common.join(_further_versions(holders), ["_host", "line"], "left")
-        .where(F.col("texts") - F.coalesce("versions", F.lit(0)) > max_documents).drop("texts", "versions")
+    return lines.join(widespread, ["host", "line"]).groupBy("host", "content").agg(
+        F.collect_set(F.struct("place", "line", "n_words")).alias("lines")
     )
 
 
@@ -137,25 +106,22 @@ def quality_verdicts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Dat
     """One row per document: the text measures, base_failed, n_boilerplate_words and kept."""
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
     left = (F.col("n_words") - F.col("n_boilerplate_words")) * 100 >= F.col("n_words") * MIN_LEFT_PERCENT
+    lost = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["n_words"])
     # Written first: a filter on the verdict would otherwise be pushed below the word
     # arrays and split the text again for every word.
     measured = staged(text_measures(docs), "text-measures")
-    lost = boilerplate_lines(docs, measured, max_documents).groupBy("_host", "_content").agg(
-        F.sum("n_words").alias("lost"), F.collect_set("line").alias("boilerplate")
-    )
     return (
-        measured.join(lost, ["_host", "_content"], "left")
-        .withColumn("n_boilerplate_words", F.coalesce("lost", F.lit(0)))
+        measured.join(staged(boilerplate_lines(docs, max_documents), "boilerplate"), ["host", "content"], "left")
+        .withColumn("n_boilerplate_words", F.coalesce(lost, F.lit(0)))
         .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & left)
-        .drop("lost", "sketch")
+        .withColumn("boilerplate", F.col("lines.line")).drop("lines")
     )
 
 
 def kept_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """The documents that pass, with all their columns and without their boilerplate lines."""
-    passed = quality_verdicts(docs, max_documents).where("kept").select("_host", "_content", "boilerplate").distinct()
-    lines = F.filter(
-        F.split("text", "\n"), lambda line: ~F.array_contains("boilerplate", F.xxhash64(split_words(F.lower(line))))
-    )
+    passed = quality_verdicts(docs, max_documents).where("kept").select("host", "content", "boilerplate").distinct()
+    lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("boilerplate", _line_digest(line)))
     text = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return _keyed(docs).join(passed, ["_host", "_content"]).withColumn("text", text).select(*docs.columns)
+    kept = _keyed(docs).join(staged(passed, "passed-texts"), ["host", "content"])
+    return kept.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from alertcast.llm.components import connected_components
-from alertcast.llm.staging import staged, summed
+from alertcast.llm.staging import rows_with, staged, summed
 from alertcast.llm.words import sequence_hashes, word_chunks
 from alertcast.session import ship_package
 
@@ -179,9 +179,14 @@ def verified_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select("doc_id", "text")
+    pairs, texts = staged(pairs, "pairs"), docs.select("doc_id", "text")
+
+    def side(name: str) -> DataFrame:
+        ids = pairs.select(F.col(name).alias("doc_id")).distinct()
+        return rows_with(texts, ids, "doc_id").toDF(name, f"text_{name}")
+
     return (
-        pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+        pairs.join(side("b"), "b").join(side("a"), "a")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(compare, "a long, b long")
     )
@@ -256,7 +261,8 @@ def one_of_each_group(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
 
     Rows without a doc_id stay.
     """
-    first = near_duplicate_groups(docs, width, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    named = docs.where("doc_id IS NOT NULL").join(first, F.col("doc_id") == F.col("_first")).withColumn("_copy", copy)
-    return named.where("_copy = 1").select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    first = near_duplicate_groups(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("order"), F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("order"))
+    named = rows.join(first, "doc_id").withColumn("copy", copy).where("copy = 1")
+    return named.select("row.*").unionByName(docs.where("doc_id IS NULL"))

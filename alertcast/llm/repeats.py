@@ -92,12 +92,12 @@ def _cut(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_removed, kept_text = [], [], []
-            for chunk in word_chunks(batch.column(1)):
+            for chunk in word_chunks(batch.column(0).field("text")):
                 raw = chunk.data.tobytes()
                 for row, first, end in chunk.rows():
                     n = end - first
                     covered = np.zeros(n + 1, np.int64)
-                    found = batch.column(2)[row].values
+                    found = batch.column(1)[row].values
                     if found is not None and len(found):
                         starts = np.unique(found.to_numpy())
                         np.add.at(covered, starts, 1)
@@ -116,22 +116,22 @@ def _cut(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
 
 
 def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
-    """One row per document: its other columns as ``row``, n_words, n_removed and kept_text.
+    """One row per document: all its columns as ``row``, n_words, n_removed and kept_text.
 
     ``kept_text`` holds the words outside repeats, one blank apart.
     """
     ship_package(docs.sparkSession)
-    rest = F.struct(*(c for c in docs.columns if c != "text"))
-    keyed = docs.select(rest.alias("row"), "text", F.xxhash64("text").alias("content"))
+    keyed = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("content"))
     anchors = staged(keyed.select("content", "text").mapInArrow(_list_anchors(width, seed), "anchor long, content long"), "anchors")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
     wanted = staged(
         anchors.join(shared, "anchor").groupBy("content").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors"
     )
-    extended = (
+    extended = staged(
         keyed.join(wanted, "content").select("content", "text", "anchors")
         .mapInArrow(_extend(width, seed), "content long, start int, windows array<long>")
-        .withColumn("run", F.xxhash64("windows"))
+        .withColumn("run", F.xxhash64("windows")),
+        "extended-anchors",
     )
     runs = extended.groupBy("run").agg(F.count("*").alias("times"), F.first("windows").alias("windows"))
     spread = runs.select("run", "times", F.posexplode("windows").alias("shift", "window"))
@@ -143,6 +143,6 @@ def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS, seed: int = SEED
         .groupBy("content").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     )
     kind = keyed.schema["row"].dataType.simpleString()
-    return keyed.join(covered, "content", "left").select("row", "text", "starts").mapInArrow(
+    return keyed.join(covered, "content", "left").select("row", "starts").mapInArrow(
         _cut(width), f"row {kind}, n_words long, n_removed long, kept_text string"
     )

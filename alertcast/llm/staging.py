@@ -6,9 +6,12 @@ import operator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from alertcast.workspace import fresh_dir
 
+BROADCAST_IDS = 1_000_000
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it from there.
@@ -21,6 +24,16 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rows_with(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is among the distinct ``ids``.
+
+    Up to ``BROADCAST_IDS`` ids are sent to every executor, which spares a shuffle of
+    all rows; more are joined by one.
+    """
+    ids = staged(ids, "ids")
+    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_semi")
+
+
 def summed(parts: DataFrame, dtype: type) -> np.ndarray:
     """Sum of equally long arrays packed in a binary column, added up in a tree of tasks; 0 without rows."""
     arrays = parts.rdd.map(lambda row: np.frombuffer(row[0], dtype))

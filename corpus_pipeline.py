@@ -18,9 +18,14 @@ from alertcast.tables import table_path
 TOKENIZER = "word_bpe_49k.json"
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Make n_chars agree with the text again."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rejected documents, and boilerplate lines from the others."""
-    return line_rules.kept_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _recounted(line_rules.kept_documents(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,10 +38,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Texts without such a passage stay as they are, line breaks included.
     """
-    cut = repeats.without_repeats(docs.withColumn("whole_text", F.col("text")))
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.whole_text"))
-    left = cut.where("n_removed = 0 OR n_removed < n_words").select("row.*", text.alias("text"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = repeats.without_repeats(docs)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("row.text"))
+    left = cut.where("n_removed = 0 OR n_removed < n_words").select(F.col("row").withField("text", text).alias("row"))
+    return _recounted(left.select("row.*"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -293,3 +293,27 @@ def booster_from_json(text: str) -> tuple[HistogramBooster, list[str]]:
         tree = _Tree(list(t["feature"]), list(t["threshold"]), list(t["left"]), list(t["right"]), list(t["value"]))
         model.trees.append(tree)
     return model, list(doc["features"])
+
+
+def stored_trees(text: str) -> tuple[float, list[tuple]]:
+    """Start value and ``(tree, node, split_on, threshold, value)`` rows of a serialised booster.
+
+    Node 1 is each tree's root, and ``2 * node`` takes the inputs strictly below the
+    threshold. The booster itself sends equal inputs left, so thresholds move up to
+    the next larger number.
+    """
+    import json
+
+    doc = json.loads(text)
+    rows = []
+    for number, tree in enumerate(doc["trees"], 1):
+        waiting = [(0, 1)]
+        while waiting:
+            at, node = waiting.pop()
+            if tree["feature"][at] < 0:
+                rows.append((number, node, None, None, float(tree["value"][at])))
+                continue
+            threshold = float(np.nextafter(tree["threshold"][at], np.inf))
+            rows.append((number, node, doc["features"][tree["feature"][at]], threshold, None))
+            waiting += [(tree["left"][at], 2 * node), (tree["right"][at], 2 * node + 1)]
+    return float(doc["base"]), rows

@@ -1,8 +1,8 @@
 """Model version table: normalised metrics, version history, current version
 resolution from an append-only promotion log, rollback and registration.
 
-A registry is two append-only Parquet tables, ``versions`` and
-``promotions``. :class:`ModelRegistry` reads an optional base copy of each
+A registry is three append-only Parquet tables, ``versions``, ``promotions`` and
+``artifacts``, the fitted models as numbers. :class:`ModelRegistry` reads an optional base copy of each
 (an existing log) together with whatever it has appended under its own
 folder, so a job can extend a read-only log without rewriting it.
 """
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertcast.functions.metrics import fixed, relative_change
-from alertcast.tables import MODEL_PROMOTIONS, MODEL_VERSIONS, read_if_present
+from alertcast.tables import MODEL_ARTIFACTS, MODEL_PROMOTIONS, MODEL_VERSIONS, read_if_present
+from alertcast.workspace import claim
 
 METRICS = ("mae", "rmse", "mape")
 
@@ -232,11 +233,13 @@ class ModelRegistry:
         root: str,
         base_versions: DataFrame | None = None,
         base_promotions: DataFrame | None = None,
+        base_artifacts: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_versions = base_versions
         self.base_promotions = base_promotions
+        self.base_artifacts = base_artifacts
 
     def _read(self, name: str, schema, base: DataFrame | None) -> DataFrame:
         own = read_if_present(self.spark, f"{self.root}/{name}", schema)
@@ -248,12 +251,27 @@ class ModelRegistry:
     def promotions(self) -> DataFrame:
         return self._read("promotions", MODEL_PROMOTIONS, self.base_promotions)
 
+    def artifacts(self) -> DataFrame:
+        return self._read("artifacts", MODEL_ARTIFACTS, self.base_artifacts)
+
     def model_path(self, model_name: str, version: str) -> str:
         return f"{self.root}/models/{model_name}/{version}"
 
     def _next_promotion_id(self) -> int:
-        top = self.promotions().agg(F.max("promotion_id")).first()[0]
-        return int(top or 0) + 1
+        """An id above all stored ones that no other writer has or gets."""
+        number = int(self.promotions().agg(F.max("promotion_id")).first()[0] or 0) + 1
+        while not claim(self.spark, f"{self.root}/claims/promotion-{number}"):
+            number += 1
+        return number
+
+    def _new_version(self, model_name: str, now: dt.datetime) -> tuple[str, dt.datetime]:
+        """A version stamp above all stored ones of the model that no other writer has or gets."""
+        newest = self.versions().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
+        if newest and newest >= version_stamp(now):
+            now = dt.datetime.strptime(newest, "%Y%m%dT%H%M%S.%fZ").replace(tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=1)
+        while not claim(self.spark, f"{self.root}/claims/{model_name}/{version_stamp(now)}"):
+            now += dt.timedelta(microseconds=1)
+        return version_stamp(now), now
 
     def _append_promotion(self, model_name: str, version: str, action: str, at: dt.datetime) -> None:
         row = [(self._next_promotion_id(), model_name, version, at, action)]
@@ -273,14 +291,23 @@ class ModelRegistry:
         metadata: dict[str, str] | None = None,
         save_model=None,
         now: dt.datetime | None = None,
+        artifact: tuple[float, Sequence[float], Sequence[tuple]] | None = None,
     ) -> dict:
-        """Store a model (``save_model(path)`` writes the artifact first), append its
-        version row, then append the promotion that makes it current."""
+        """Store a model, append its version row, then append the promotion that makes it current.
+
+        ``save_model(path)`` writes the model in its own form. ``artifact`` has its start
+        value, weights and tree nodes; with it, batch scoring can serve the version.
+        Writers that register at once all succeed, and the last promotion decides.
+        """
         now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
-        version = version_stamp(now)
+        version, now = self._new_version(model_name, now)
         path = self.model_path(model_name, version)
         if save_model is not None:
             save_model(path)
+        if artifact is not None:
+            intercept, weights, nodes = artifact
+            stored = [(model_name, version, float(intercept), [float(w) for w in weights], list(nodes))]
+            self.spark.createDataFrame(stored, MODEL_ARTIFACTS).coalesce(1).write.mode("append").parquet(f"{self.root}/artifacts")
         meta = dict(metadata or {})
         meta.setdefault("artifact_path", path)
         row = [(model_name, version, now, {k: float(v) for k, v in metrics.items()}, list(feature_columns), meta)]

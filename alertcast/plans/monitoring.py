@@ -20,7 +20,7 @@ DEGRADATION_THRESHOLD = 0.15
 
 def _registry(spark: SparkSession, tables_dir: str, root: str) -> reg.ModelRegistry:
     return reg.ModelRegistry(
-        spark, root, read_table(spark, tables_dir, "model_versions"), read_table(spark, tables_dir, "model_promotions")
+        spark, root, *(read_table(spark, tables_dir, name) for name in ("model_versions", "model_promotions", "model_artifacts"))
     )
 
 
@@ -36,6 +36,12 @@ def promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _registry(spark, tables_dir, root).promotions() if root else read_table(spark, tables_dir, "model_promotions")
 
 
+def artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Given fitted models, and those of earlier jobs in the state folder."""
+    root = configured_state_dir(spark, "registry")
+    return _registry(spark, tables_dir, root).artifacts() if root else read_table(spark, tables_dir, "model_artifacts")
+
+
 def normalized_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.normalize_metrics(versions(spark, tables_dir))
 

@@ -14,7 +14,7 @@ from alertcast.operators import features as fe
 from alertcast.operators import linear
 from alertcast.operators import scoring
 from alertcast.operators import registry as reg
-from alertcast.operators.boosting import BoosterParams, depthwise_params
+from alertcast.operators.boosting import BoosterParams, depthwise_params, stored_trees
 from alertcast.plans import alerts, forecasting, monitoring
 from alertcast.functions.metrics import regression_metrics
 from alertcast.workspace import state_dir
@@ -22,6 +22,12 @@ from alertcast.workspace import state_dir
 VERSION_COLUMNS = ["model_name", "version", "created_at_utc", "metrics", "feature_columns", "metadata"]
 
 
+def booster_artifact(model_json: str) -> tuple[float, list[float], list[tuple]]:
+    """Start value, weights (none) and tree nodes of a fitted booster, as the registry stores them."""
+    base, nodes = stored_trees(model_json)
+    return base, [], nodes
+
+
 def _registered_row(registry: reg.ModelRegistry, model_name: str, version: str) -> DataFrame:
     cur = reg.current_versions(registry.promotions(), registry.versions()).select("model_name", "current_version")
     row = registry.versions().where((F.col("model_name") == model_name) & (F.col("version") == version))
@@ -54,6 +60,7 @@ def register_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
         forecasting.FEATURES,
         {"series": "linear_global", "target_column": forecasting.TARGET, "tuned": "false", "coefficients": json.dumps(coef)},
         save_model=save,
+        artifact=(model.intercept, [model.coefficients[name] for name in forecasting.FEATURES], []),
     )
     return _registered_row(registry, "linear_global", out["version"])
 
@@ -87,6 +94,7 @@ def tune_and_refit_job(spark: SparkSession, tables_dir: str, n_trials: int = 10,
         forecasting.FEATURES,
         {"series": "gbt_tuned_global", "target_column": forecasting.TARGET, "tuned": "true", "random_seed": str(forecasting.SEED)},
         save_model=lambda path: forecasting.save_text(spark, fitted["model_json"], path),
+        artifact=booster_artifact(fitted["model_json"]),
     )
     sarima_best = spark.read.parquet(f"{out_dir}/sarima_trials").where("is_best").select(
         F.lit("sarima").alias("family"),
@@ -155,6 +163,7 @@ def retrain_job(spark: SparkSession, tables_dir: str, tune: bool = False, out_di
         forecasting.FEATURES,
         {"series": model_name, "target_column": forecasting.TARGET, "tuned": str(tune).lower(), "random_seed": str(forecasting.SEED)},
         save_model=lambda path: forecasting.save_text(spark, fitted["model_json"], path),
+        artifact=booster_artifact(fitted["model_json"]),
     )
     steps.append(("register", "ok", registered["version"]))
 

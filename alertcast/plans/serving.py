@@ -1,11 +1,17 @@
-"""Batch scoring with the registered models, over the folder of input tables."""
+"""Batch scoring and forecast replay with the registered models, over the folder of input tables.
+
+Models come from the given tables and, where a state folder is set, from what
+earlier jobs registered there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alertcast.operators import scoring
+from alertcast.functions.metrics import regression_metrics
+from alertcast.operators import replay, scoring
+from alertcast.plans import alerts, monitoring
 from alertcast.streaming.jobs import score_rows
 from alertcast.tables import read_table
 from alertcast.workspace import fresh_dir
@@ -15,9 +21,9 @@ def score_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request row with its version, what its features lack, and the prediction if its batch is valid."""
     return score_rows(
         read_table(spark, tables_dir, "scoring_rows"),
-        read_table(spark, tables_dir, "model_versions"),
-        read_table(spark, tables_dir, "model_promotions"),
-        scoring.scoring_models(read_table(spark, tables_dir, "model_artifacts")),
+        monitoring.versions(spark, tables_dir),
+        monitoring.promotions(spark, tables_dir),
+        scoring.scoring_models(monitoring.artifacts(spark, tables_dir)),
     )
 
 
@@ -31,10 +37,10 @@ def score_batches_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or fresh_dir(spark, "scored-batches")
     checked = scoring.check_rows(
         read_table(spark, tables_dir, "scoring_rows"),
-        read_table(spark, tables_dir, "model_promotions"),
-        read_table(spark, tables_dir, "model_versions"),
+        monitoring.promotions(spark, tables_dir),
+        monitoring.versions(spark, tables_dir),
     )
-    scored = scoring.predict_rows(checked, scoring.scoring_models(read_table(spark, tables_dir, "model_artifacts")))
+    scored = scoring.predict_rows(checked, scoring.scoring_models(monitoring.artifacts(spark, tables_dir)))
     problem = F.when(F.col("status") != scoring.OK, F.col("status")).when(~F.col("has_model"), F.lit(scoring.NO_ARTIFACT))
     served = F.count("problem").over(Window.partitionBy("batch_id")) == 0
     scored.withColumn("problem", problem).withColumn("served", served).select(
@@ -46,3 +52,19 @@ def score_batches_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     refused.write.mode("overwrite").parquet(f"{out_dir}/refused_batches")
     return rows.where("served").drop("problem", "served")
+
+
+def forecast_replay_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast every day of the global series with the version of that day, next to the actual counts.
+
+    Writes ``forecasts``, and the errors of each version as ``version_metrics``, under
+    ``out_dir`` (a new folder unless given).
+    """
+    out_dir = out_dir or fresh_dir(spark, "forecast-replay")
+    replay.replay_forecasts(
+        alerts.global_hourly_counts(spark, tables_dir), "gbt_global",
+        monitoring.versions(spark, tables_dir), monitoring.promotions(spark, tables_dir), monitoring.artifacts(spark, tables_dir),
+    ).write.mode("overwrite").parquet(f"{out_dir}/forecasts")
+    forecasts = spark.read.parquet(f"{out_dir}/forecasts")
+    regression_metrics(forecasts, ["version"]).write.mode("overwrite").parquet(f"{out_dir}/version_metrics")
+    return forecasts

@@ -47,3 +47,10 @@ def configured_state_dir(spark: SparkSession, purpose: str) -> str | None:
 def state_dir(spark: SparkSession, purpose: str) -> str:
     """The configured state folder, or a fresh one for a run that starts from nothing."""
     return configured_state_dir(spark, purpose) or fresh_dir(spark, purpose)
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file; of several writers that try, one gets True."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path)
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(marker)

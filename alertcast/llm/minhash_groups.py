@@ -10,8 +10,10 @@ time, and every such pair meets under a common key. At a Jaccard similarity of
 
 Pairs that meet are compared by signature first, then on their whole shingle
 sets. Documents with equal sets are one node. Under each key the others are first
-compared with one pivot; only documents that this leaves in different groups are
-compared with each other, so groups of copies never expand into all pairs.
+compared with a pivot, three times with different ones and only while they are in
+different groups. What this leaves apart is then compared with all others under the
+key, so every link between groups is found and groups of copies never expand into
+all pairs.
 
 Rows: a null text or one without words has an empty set and no links; rows
 without a doc_id are returned without links; rows that share a doc_id are one
@@ -38,6 +40,7 @@ PERCENT = 85
 CHUNKS = 12
 CHUNK_SYMBOLS = 5
 CHUNK_ERRORS = 1
+PIVOT_ROUNDS = 3
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MAX_DISTANCE = CHUNKS * (CHUNK_ERRORS + 1) - 1
 
@@ -94,6 +97,19 @@ def _close_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _placed(met: DataFrame, roots: DataFrame, order: int) -> DataFrame:
+    """(key, doc, root, pivot, pivot_root): every document under a key with the key's pivot, and the group of both.
+
+    Each ``order`` prefers other pivots, and the same ones under most keys of a group.
+    """
+    chosen = F.min(F.struct(F.xxhash64("doc", F.lit(order)).alias("order"), "doc"))
+    pivots = staged(met.groupBy("key").agg(chosen.alias("x")).select("key", F.col("x.doc").alias("pivot")), "pivots")
+    return (
+        met.join(pivots, "key").join(roots.toDF("doc", "root"), "doc", "left").join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
+        .select("key", "doc", F.coalesce("root", "doc").alias("root"), "pivot", F.coalesce("pivot_root", "pivot").alias("pivot_root"))
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, class_id, component_id.
 
@@ -113,24 +129,26 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     )
 
     keys = staged(classes.select("class_id", "signature").mapInArrow(_list_keys, "key long, doc long"), "signature-keys")
-    pivots = staged(
-        keys.groupBy("key").agg(F.min("doc").alias("pivot"), F.max("doc").alias("last")).where("pivot < last").select("key", "pivot"), "pivots"
-    )
-    met = staged(keys.join(pivots, "key").where("doc <> pivot"), "meeting-documents")
-    with_pivot = staged(_close_pairs(met.select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct(), classes), "pivot-pairs")
-    links = staged(verified_links(with_pivot, known, width, percent), "pivot-links")
-
-    roots = staged(connected_components(links), "pivot-groups")
-    placed = (
-        met.join(roots.toDF("doc", "root"), "doc", "left").join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
-        .select("key", "doc", F.coalesce("root", "doc").alias("root"), F.coalesce("pivot_root", "pivot").alias("pivot_root"))
-    )
+    shared = keys.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("key")
+    met = staged(keys.join(staged(shared, "shared-keys"), "key"), "meeting-documents")
+    links = tested = docs.sparkSession.createDataFrame([], "a long, b long")
+    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    for order in range(PIVOT_ROUNDS):
+        with_pivot = _placed(met, roots, order).where("root <> pivot_root").select(
+            F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")
+        ).distinct()
+        close = staged(_close_pairs(with_pivot.join(tested, ["a", "b"], "left_anti"), classes), "pivot-pairs")
+        links = links.unionByName(staged(verified_links(close, known, width, percent), "pivot-links"))
+        tested = tested.unionByName(close)
+        roots = staged(connected_components(links), "pivot-groups")
+
+    placed = staged(_placed(met, roots, PIVOT_ROUNDS - 1), "placed-documents")
     apart = staged(placed.where("root <> pivot_root").select("key", F.col("doc").alias("b"), F.col("root").alias("root_b")), "documents-apart")
     across = (
         placed.join(apart, "key").where("root <> root_b AND (root = pivot_root OR doc < b)")
         .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
     )
-    untested = _close_pairs(across.join(with_pivot, ["a", "b"], "left_anti"), classes)
+    untested = _close_pairs(across.join(tested, ["a", "b"], "left_anti"), classes)
     crossing = verified_links(untested, known, width, percent)
     groups = staged(connected_components(links.unionByName(crossing)), "groups").toDF("class_id", "root")
     return (

@@ -18,8 +18,11 @@ rows count each time; further columns are ignored.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +31,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.window import Window as Rows
 
 from alertcast.llm.bpe_files import Vocabulary, byte_letters, read_vocabulary
 from alertcast.llm.staging import staged
@@ -59,20 +62,50 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> dict[int, bytes]
     }
 
 
-def align(a: tuple[int, ...], b: tuple[int, ...], a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[int, np.ndarray, str]:
-    """Number of groups, linked pairs and written groups of tokens that cover the same bytes."""
-    a_ids, b_ids = np.array(a), np.array(b)
-    a_ends, b_ends = np.cumsum(a_lengths[a_ids]), np.cumsum(b_lengths[b_ids])
+#: The ids of A, then those of B raised by the size of A's vocabulary.
+Window = tuple[int, ...]
+MARKS = (",", "|", ";")
+
+
+@dataclass
+class Alignments:
+    """Number of groups and of linked pairs, and the written groups, of each window; all pairs in one array."""
+
+    n_groups: np.ndarray
+    n_pairs: np.ndarray
+    pairs: np.ndarray
+    written: list[str]
+
+    def extended(self, more: Alignments) -> Alignments:
+        join = lambda name: np.concatenate([getattr(self, name), getattr(more, name)])
+        return Alignments(join("n_groups"), join("n_pairs"), join("pairs"), self.written + more.written)
+
+
+def align(windows: list[Window], a_lengths: np.ndarray, b_lengths: np.ndarray, marked_ids: list[str]) -> Alignments:
+    """What the tokens of each window share.
+
+    Both sides of a window cover the same bytes, so all windows are laid end to end
+    and aligned at once. ``marked_ids`` has every id followed by each of MARKS.
+    """
+    ids = np.fromiter(chain.from_iterable(windows), np.int64)
+    bounds = np.cumsum(np.fromiter(map(len, windows), np.int64, len(windows)))
+    of_a = ids < len(a_lengths)
+    a, b = ids[of_a], ids[~of_a] - len(a_lengths)
+    a_ends, b_ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
     # Between two neighbouring ends lies one token of each side, and each linked pair has one such stretch.
     ends = np.union1d(a_ends, b_ends)
-    pairs = (a_ids[np.searchsorted(a_ends, ends)] << PAIR_SHIFT) | b_ids[np.searchsorted(b_ends, ends)]
-    shared = np.intersect1d(a_ends, b_ends)
-    cuts = zip(np.searchsorted(a_ends, shared) + 1, np.searchsorted(b_ends, shared) + 1, strict=True)
-    groups, i, k = [], 0, 0
-    for next_i, next_k in cuts:
-        groups.append(",".join(map(str, a[i:next_i])) + "|" + ",".join(map(str, b[k:next_k])))
-        i, k = next_i, next_k
-    return len(groups), pairs, ";".join(groups)
+    pairs = (a[np.searchsorted(a_ends, ends)] << PAIR_SHIFT) | b[np.searchsorted(b_ends, ends)]
+    shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    # A group is written as its ids of A, then its ids of B; each id carries the mark that follows it.
+    part = np.concatenate([2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1])
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    mark = np.where(np.diff(part, append=-1) == 0, 0, 1 + part % 2)
+    letters = list(map(marked_ids.__getitem__, (np.concatenate([a, b])[order] * len(MARKS) + mark).tolist()))
+    window_ends = a_ends[np.cumsum(of_a)[bounds - 1] - 1]
+    bounds = bounds.tolist()
+    n_groups, n_pairs = (np.diff(np.searchsorted(x, window_ends, "right"), prepend=0) for x in (shared, ends))
+    return Alignments(n_groups, n_pairs, pairs, ["".join(letters[i:k]) for i, k in zip([0, *bounds], bounds, strict=False)])
 
 
 class Aligner:
@@ -84,6 +117,7 @@ class Aligner:
         self.b_bytes = piece_bytes(self.model)
         self.a_lengths, self.a_spaced = self._table(self.a_bytes)
         self.b_lengths, self.b_spaced = self._table(self.b_bytes)
+        self.marked_ids = [f"{i}{mark}" for i in range(max(len(self.a_lengths), len(self.b_lengths))) for mark in MARKS]
         self.forget()
 
     @staticmethod
@@ -92,55 +126,65 @@ class Aligner:
         return np.array([len(t) for t in listed]), np.array([t[:1] == b" " for t in listed])
 
     def forget(self) -> None:
-        self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
-        self.windows: list[tuple[int, np.ndarray, str]] = []
+        self.known: dict[Window, int] = {}
+        self.seen = Alignments(*(np.empty(0, np.int64) for _ in range(3)), [])
         self.held = 0
 
     def tokens(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Token ids of each text under both tokenizers; none where the bytes do not agree."""
+        """Token ids of each text under both tokenizers; none where B changes the text. A keeps every byte."""
         spaced = [" " + text if text else "" for text in texts]
         a = self.encoder.encode_ordinary_batch(spaced, num_threads=1)
         b = self.model.encode([text or "" for text in texts], num_threads=1)
         for k, text in enumerate(spaced):
-            whole = text.encode()
-            if b"".join(map(self.b_bytes.__getitem__, b[k])) != whole or b"".join(map(self.a_bytes.__getitem__, a[k])) != whole:
+            if b"".join(map(self.b_bytes.__getitem__, b[k])) != text.encode():
                 a[k], b[k] = [], []
         return a, b
 
-    def _cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-        """Places in both id arrays where tokens with a leading space start at the same byte."""
+    def windows(self, a: list[int], b: list[int]) -> list[Window]:
+        """Both id lists, cut where tokens with a leading space start at the same byte."""
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
         a_starts, b_starts = np.cumsum(self.a_lengths[a]) - self.a_lengths[a], np.cumsum(self.b_lengths[b]) - self.b_lengths[b]
         shared = np.intersect1d(a_starts[self.a_spaced[a]], b_starts[self.b_spaced[b]], assume_unique=True)
-        return [*np.searchsorted(a_starts, shared).tolist(), len(a)], [*np.searchsorted(b_starts, shared).tolist(), len(b)]
-
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
-        """The place of a window's alignment in ``windows``."""
-        place = self.known.get((a, b))
-        if place is None:
-            place = self.known[a, b] = len(self.windows)
-            self.windows.append(align(a, b, self.a_lengths, self.b_lengths))
-            self.held += len(a) + len(b)
-        return place
-
-    def describe(self, texts: list[str | None]) -> list[dict]:
+        i, k = (np.append(np.searchsorted(starts, shared), len(starts)) for starts in (a_starts, b_starts))
+        both = np.empty(len(a) + len(b), np.int64)
+        both[np.arange(len(a)) + np.repeat(k[:-1], np.diff(i))] = a
+        both[np.arange(len(b)) + np.repeat(i[1:], np.diff(k))] = b + len(self.a_lengths)
+        ids, bounds = tuple(both.tolist()), (i + k).tolist()
+        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+
+    def describe(self, texts: list[str | None]) -> dict[str, list]:
         """Token, group and link figures of each text, with its distinct linked pairs and how often each occurs."""
         if self.held > CACHED_IDS:
             self.forget()
-        found = []
+        known, new, places, found = self.known, [], [], defaultdict(list)
+        unused = len(known)
         for a, b in zip(*self.tokens(texts), strict=True):
-            if not a:
-                found.append({"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "", "pairs": [], "times": []})
-                continue
-            i, k = self._cuts(np.array(a), np.array(b))
-            a, b = tuple(a), tuple(b)
-            places = [self.window(a[i0:i1], b[k0:k1]) for i0, i1, k0, k1 in zip(i, i[1:], k, k[1:])]
-            n_groups, linked, written = zip(*map(self.windows.__getitem__, places), strict=True)
-            linked = np.concatenate(linked)
-            pairs, times = np.unique(linked, return_counts=True)
-            found.append({
-                "n_a": len(a), "n_b": len(b), "n_groups": sum(n_groups), "n_links": len(linked),
-                "groups_sha256": hashlib.sha256(";".join(written).encode()).hexdigest(), "pairs": pairs, "times": times,
-            })
+            own = []
+            for window in self.windows(a, b):
+                place = known.setdefault(window, unused)
+                if place == unused:
+                    new.append(window)
+                    unused += 1
+                own.append(place)
+            found["n_a"].append(len(a))
+            found["n_b"].append(len(b))
+            places.append(own)
+        if new:
+            self.seen = self.seen.extended(align(new, self.a_lengths, self.b_lengths, self.marked_ids))
+            self.held += sum(map(len, new))
+        starts = np.cumsum(self.seen.n_pairs) - self.seen.n_pairs
+        for own in places:
+            at = np.array(own, np.int64)
+            counts = self.seen.n_pairs[at]
+            place = np.arange(counts.sum()) + np.repeat(starts[at] - np.cumsum(counts) + counts, counts)
+            pairs, times = np.unique(self.seen.pairs[place], return_counts=True)
+            written = "".join(map(self.seen.written.__getitem__, own))[:-1]
+            row = {
+                "n_groups": int(self.seen.n_groups[at].sum()), "n_links": len(place), "pairs": pairs, "times": times,
+                "groups_sha256": hashlib.sha256(written.encode()).hexdigest() if own else "",
+            }
+            for name, value in row.items():
+                found[name].append(value)
         return found
 
 
@@ -183,7 +227,7 @@ def aligned_tokens(docs: DataFrame, vocabulary_path: str, model_path: str) -> Da
         for batch in batches:
             for ids, texts in _slices(batch):
                 found = aligner.describe(texts)
-                columns = [pa.array([row[name] for row in found], ALIGNED.field(name).type) for name in ALIGNED.names[1:]]
+                columns = [pa.array(found[name], ALIGNED.field(name).type) for name in ALIGNED.names[1:]]
                 yield pa.RecordBatch.from_arrays([ids, *columns], schema=ALIGNED)
 
     columns = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
@@ -203,7 +247,7 @@ def alignment_report(docs: DataFrame, vocabulary_path: str, model_path: str) ->
     aligned = staged(aligned_tokens(docs, vocabulary_path, model_path).select(row, "*"), "aligned-tokens")
     links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("x")).select("row", "x.pairs", "x.times")
     counts = links.groupBy("pairs").agg(F.sum("times").alias("held"))
-    highest = F.max("held").over(Window.partitionBy(F.expr(f"pairs & {(1 << PAIR_SHIFT) - 1}L")))
+    highest = F.max("held").over(Rows.partitionBy(F.expr(f"pairs & {(1 << PAIR_SHIFT) - 1}L")))
     counts = staged(counts.withColumn("best", F.col("held") == highest), "pair-counts")
     total = counts.agg(F.sum("held")).first()[0] or 0
     frequent = F.col("held") * FREQUENT_PAIRS >= total

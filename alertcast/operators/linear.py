@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -30,17 +30,16 @@ class LinearModel:
         return expr
 
 
-def fit_ols(df: DataFrame, features: Sequence[str], target: str, rcond: float = 1e-10) -> LinearModel:
-    features = list(features)
-    d = len(features)
+def _moments(features: Sequence[str], target: str) -> list[Column]:
     x = [F.col(f).cast("double") for f in features]
     y = F.col(target).cast("double")
     aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(x)] + [F.avg(y).alias("my"), F.count("*").alias("n")]
-    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
-    aggs += [F.covar_pop(x[i], y).alias(f"cy{i}") for i in range(d)]
-    row = df.agg(*aggs).first()
-    if not row["n"]:
-        raise ValueError("Cannot fit a linear model on no rows")
+    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(len(x)) for j in range(i, len(x))]
+    return aggs + [F.covar_pop(c, y).alias(f"cy{i}") for i, c in enumerate(x)]
+
+
+def _solved(row: Row, features: Sequence[str], rcond: float) -> LinearModel:
+    d = len(features)
     sxx = np.zeros((d, d))
     for i in range(d):
         for j in range(i, d):
@@ -50,3 +49,17 @@ def fit_ols(df: DataFrame, features: Sequence[str], target: str, rcond: float =
     means = np.array([row[f"m{i}"] for i in range(d)])
     intercept = float(row["my"] - means @ beta) if d else float(row["my"])
     return LinearModel(intercept, {f: float(b) for f, b in zip(features, beta)})
+
+
+def fit_ols(df: DataFrame, features: Sequence[str], target: str, rcond: float = 1e-10) -> LinearModel:
+    features = list(features)
+    row = df.agg(*_moments(features, target)).first()
+    if not row["n"]:
+        raise ValueError("Cannot fit a linear model on no rows")
+    return _solved(row, features, rcond)
+
+
+def fit_ols_by_key(df: DataFrame, key: str, features: Sequence[str], target: str, rcond: float = 1e-10) -> dict[object, LinearModel]:
+    """One model per value of ``key``, of which there must be few: one row of moments each is solved on the driver."""
+    features = list(features)
+    return {row[key]: _solved(row, features, rcond) for row in df.groupBy(key).agg(*_moments(features, target)).collect()}

@@ -7,8 +7,9 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from alertcast.functions.metrics import regression_metrics
 from alertcast.operators import features as fe
@@ -16,7 +17,6 @@ from alertcast.operators import linear, models
 from alertcast.operators.boosting import depthwise_params, leafwise_params
 from alertcast.operators import arima as arima_fit
 from alertcast.plans import alerts
-from alertcast.session import ship_package
 from alertcast.workspace import fresh_dir
 
 TARGET = "alert_count"
@@ -138,18 +138,19 @@ def backtest_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 # Production fit ------------------------------------------------------------------------
 
 
-def fit_booster_on_train(matrix: DataFrame, params) -> tuple:
-    """Fit boosted trees on the training part of a one-series feature matrix.
+def fit_boosters(matrix: DataFrame, keys: list[str], params) -> DataFrame:
+    """Boosted trees on the training part of each key's feature matrix: the trees as
+    one JSON document, the row counts and the holdout errors.
 
-    The matrix has one row per hour of the series, so it is bounded by the
-    time range, not by the event volume; it is fitted inside one task and the
-    fitted trees come back as one JSON document.
+    A matrix has one row per hour of its series, so it is bounded by the time
+    range, not by the event volume; each is fitted inside one task.
     """
     import pandas as pd
 
     from alertcast.operators.boosting import HistogramBooster, booster_to_json
 
-    cols = ["bucket", TARGET, *FEATURES]
+    fitted = "model_json string, n_train bigint, n_holdout bigint, mae double, rmse double, mape double"
+    schema = StructType([*(matrix.schema[key] for key in keys), *StructType.fromDDL(fitted)])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket", kind="mergesort")
@@ -158,26 +159,18 @@ def fit_booster_on_train(matrix: DataFrame, params) -> tuple:
         X = pdf[FEATURES].to_numpy(dtype=float)
         y = pdf[TARGET].to_numpy(dtype=float)
         model = HistogramBooster(params).fit(X[:cut], y[:cut])
-        pred = model.predict(X[cut:])
-        e = y[cut:] - pred
+        e = y[cut:] - model.predict(X[cut:])
         d = np.where(y[cut:] == 0, 1.0, y[cut:])
-        return pd.DataFrame(
-            {
-                "model_json": [booster_to_json(model, FEATURES)],
-                "n_train": [cut],
-                "n_holdout": [m - cut],
-                "mae": [float(np.mean(np.abs(e)))],
-                "rmse": [float(np.sqrt(np.mean(e * e)))],
-                "mape": [float(100 * np.mean(np.abs(e / d)))],
-            }
-        )
+        errors = [float(np.mean(np.abs(e))), float(np.sqrt(np.mean(e * e))), float(100 * np.mean(np.abs(e / d)))]
+        row = [*pdf[keys].iloc[0], booster_to_json(model, FEATURES), cut, m - cut, *errors]
+        return pd.DataFrame([row], columns=schema.fieldNames())
+
+    return models.spread(matrix.select(*keys, "bucket", TARGET, *FEATURES), keys).groupBy(*keys).applyInPandas(fit, schema)
+
 
-    schema = "model_json string, n_train bigint, n_holdout bigint, mae double, rmse double, mape double"
-    ship_package(matrix.sparkSession)
-    row = matrix.select(*cols).withColumn("_one", F.lit(1)).groupBy("_one").applyInPandas(
-        lambda pdf: fit(pdf.drop(columns=["_one"])), schema
-    ).first()
-    return row
+def fit_booster_on_train(matrix: DataFrame, params) -> Row:
+    """The same for the matrix of a single series."""
+    return fit_boosters(matrix.withColumn("_one", F.lit(1)), ["_one"], params).first()
 
 
 def save_text(spark: SparkSession, text: str, path: str) -> None:

@@ -71,12 +71,17 @@ def working_registry(spark: SparkSession, tables_dir: str) -> reg.ModelRegistry:
     return _registry(spark, tables_dir, state_dir(spark, "registry"))
 
 
+def append_history(versions: DataFrame, out_dir: str) -> None:
+    """Append a history entry for each version that has none yet."""
+    entries = reg.monitoring_history(versions, DEGRADATION_THRESHOLD)
+    known = read_if_present(versions.sparkSession, f"{out_dir}/history", entries.schema).select("model_name", "version")
+    entries.join(known, ["model_name", "version"], "left_anti").select(*entries.columns).write.mode("append").parquet(f"{out_dir}/history")
+
+
 def monitoring_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append a history entry for each version that has none yet, and write this run's alerts and their count."""
     out_dir = out_dir or state_dir(spark, "monitoring")
-    entries = reg.monitoring_history(versions(spark, tables_dir), DEGRADATION_THRESHOLD)
-    known = read_if_present(spark, f"{out_dir}/history", entries.schema).select("model_name", "version")
-    entries.join(known, ["model_name", "version"], "left_anti").select(*entries.columns).write.mode("append").parquet(f"{out_dir}/history")
+    append_history(versions(spark, tables_dir), out_dir)
     alerts_df = reg.degradation_alerts(versions(spark, tables_dir), DEGRADATION_THRESHOLD)
     run_at = dt.datetime.now(dt.timezone.utc)
     alerts_df.select(F.lit(run_at).alias("run_at"), "model_name", "version", "metric", "message").write.mode(

@@ -17,6 +17,7 @@ from alertcast.operators import registry as reg
 from alertcast.operators.boosting import BoosterParams, depthwise_params, stored_trees
 from alertcast.plans import alerts, forecasting, monitoring
 from alertcast.functions.metrics import regression_metrics
+from alertcast.session import ship_package
 from alertcast.workspace import state_dir
 
 VERSION_COLUMNS = ["model_name", "version", "created_at_utc", "metrics", "feature_columns", "metadata"]
@@ -116,16 +117,22 @@ def tune_and_refit_job(spark: SparkSession, tables_dir: str, n_trials: int = 10,
     return gbt_best.unionByName(sarima_best)
 
 
-def _score_json_model(spark: SparkSession, model_json: str, rows: DataFrame) -> DataFrame:
-    """Predictions of a serialised booster over feature rows (Arrow batches)."""
-    from alertcast.session import ship_package
-
+def reloaded_mae(spark: SparkSession, registry: reg.ModelRegistry, model_name: str, version: str, matrix: DataFrame) -> float:
+    """Holdout error of a stored booster as it is read back from the registry."""
     ship_package(spark)
-    return rows.withColumn("prediction", scoring.booster_predictions(rows, model_json))
+    holdout = fe.chronological_split(matrix).where(~F.col("is_train"))
+    trees = forecasting.load_text(spark, registry.model_path(model_name, version))
+    scored = holdout.select(F.col(forecasting.TARGET).alias("actual"), scoring.booster_predictions(holdout, trees).alias("prediction"))
+    return regression_metrics(scored, []).first().mae
 
 
 def retrain_job(spark: SparkSession, tables_dir: str, tune: bool = False, out_dir: str | None = None) -> DataFrame:
-    """Daily retrain. Returns one row per step with its status and a detail."""
+    """Daily retrain. Returns one row per step with its status and a detail.
+
+    Drift references and the monitoring history are those of the drift check and of
+    the history job, unless ``out_dir`` asks for separate ones.
+    """
+    drift_dir, history_dir = (f"{out_dir}/{name}" if out_dir else state_dir(spark, name) for name in ("drift", "monitoring"))
     out_dir = out_dir or state_dir(spark, "retrain")
     steps: list[tuple[str, str, str]] = []
     registry = monitoring.working_registry(spark, tables_dir)
@@ -138,7 +145,7 @@ def retrain_job(spark: SparkSession, tables_dir: str, tune: bool = False, out_di
     matrix = spark.read.parquet(f"{out_dir}/feature_matrix")
     steps.append(("prepare", "ok", f"{matrix.count()} feature rows"))
 
-    status = monitoring.drift_check_job(spark, tables_dir, f"{out_dir}/drift")
+    status = monitoring.drift_check_job(spark, tables_dir, drift_dir)
     n_alerts = status.agg(F.coalesce(F.sum("n_alerts"), F.lit(0))).first()[0]
     steps.append(("drift_check", "ok", f"{status.count()} series, {n_alerts} alerts"))
 
@@ -168,10 +175,7 @@ def retrain_job(spark: SparkSession, tables_dir: str, tune: bool = False, out_di
     steps.append(("register", "ok", registered["version"]))
 
     current = registry.current(model_name)
-    reloaded = forecasting.load_text(spark, registry.model_path(model_name, current))
-    check = _score_json_model(spark, reloaded, fe.chronological_split(matrix).where(~F.col("is_train")))
-    got = check.select(F.col(forecasting.TARGET).alias("actual"), "prediction")
-    mae = regression_metrics(got, []).first().mae
+    mae = reloaded_mae(spark, registry, model_name, current, matrix)
     ok = abs(mae - fitted["mae"]) <= 1e-9
     steps.append(("reload_check", "ok" if ok else "failed", f"holdout mae {mae:.6f}"))
 
@@ -185,8 +189,7 @@ def retrain_job(spark: SparkSession, tables_dir: str, tune: bool = False, out_di
     )
     row = ab.first()
     steps.append(("ab_versions", "ok", f"winner {row.winner}" if row else "no previous version"))
-    history = reg.monitoring_history(registry.versions().where(F.col("model_name") == model_name))
-    history.where(F.col("version") == registered["version"]).write.mode("append").parquet(f"{out_dir}/monitoring_history")
+    monitoring.append_history(registry.versions(), history_dir)
     return spark.createDataFrame(
         [(i + 1, s, st, d) for i, (s, st, d) in enumerate(steps)], "step_no int, step string, status string, detail string"
     )

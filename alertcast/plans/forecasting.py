@@ -16,6 +16,7 @@ from alertcast.operators import features as fe
 from alertcast.operators import linear, models
 from alertcast.operators.boosting import depthwise_params, leafwise_params
 from alertcast.operators import arima as arima_fit
+from alertcast.operators.search import Settings, best_trial, search
 from alertcast.plans import alerts
 from alertcast.workspace import fresh_dir
 
@@ -197,66 +198,47 @@ def fit_forecaster(spark: SparkSession, tables_dir: str, model_dir: str | None =
 # Tuning -------------------------------------------------------------------------------
 
 
-def gbt_trials(n_trials: int = 10, seed: int = SEED) -> list[tuple]:
-    """Seeded settings: trees 20..200, depth 2..8, rate 0.01..0.3 log-uniform, subsample 0.6..1."""
-    rng = np.random.default_rng(seed)
-    out = []
-    for t in range(1, n_trials + 1):
-        out.append(
-            (
-                t,
-                int(rng.integers(20, 201)),
-                int(rng.integers(2, 9)),
-                float(math.exp(rng.uniform(math.log(0.01), math.log(0.3)))),
-                float(rng.uniform(0.6, 1.0)),
-            )
-        )
-    return out
-
-
-def tune_gbt(spark: SparkSession, tables_dir: str, n_trials: int = 10) -> DataFrame:
-    """Trials run in parallel, one group per trial over a copy of the global matrix."""
+def _trial_errors(matrix: DataFrame, trials: list[tuple[int, Settings]]) -> dict[int, float]:
+    """Holdout MAE of each trial, infinity where it fails. Trials run in parallel, each over a copy of the matrix."""
     import pandas as pd
 
     from alertcast.operators.boosting import BoosterParams, HistogramBooster
 
-    settings = gbt_trials(n_trials)
-    trials = spark.createDataFrame(
-        settings, "trial int, n_estimators int, max_depth int, learning_rate double, subsample double"
-    )
-    matrix = alerts.global_feature_matrix(spark, tables_dir).select("bucket", TARGET, *FEATURES)
-    # Every trial fits on the whole matrix: each row is tagged with the trial ids
-    # 1..n_trials and meets its settings in a broadcast of the n_trials-row table.
-    tagged = matrix.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(len(settings)))))
-    rows = tagged.join(F.broadcast(trials), "trial")
+    settings = dict(trials)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket", kind="mergesort")
-        first = pdf.iloc[0]
-        m = len(pdf)
+        trial, m = int(pdf["trial"].iloc[0]), len(pdf)
         cut = int(math.floor(m * (1.0 - TEST_SIZE)))
         X = pdf[FEATURES].to_numpy(dtype=float)
         y = pdf[TARGET].to_numpy(dtype=float)
+        s = settings[trial]
         try:
-            params = BoosterParams(
-                int(first.n_estimators), float(first.learning_rate), int(first.max_depth), None, 1, 1.0, float(first.subsample), 255, SEED
-            )
+            params = BoosterParams(s.n_estimators, s.learning_rate, s.max_depth, None, 1, 1.0, s.subsample, 255, SEED)
             pred = HistogramBooster(params).fit(X[:cut], y[:cut]).predict(X[cut:])
             mae = float(np.mean(np.abs(y[cut:] - pred)))
-            if not math.isfinite(mae):
-                mae = math.inf
-        except Exception:
+        except (ValueError, np.linalg.LinAlgError):
             mae = math.inf
-        return pd.DataFrame(
-            [[int(first.trial), int(first.n_estimators), int(first.max_depth), float(first.learning_rate), float(first.subsample), mae]],
-            columns=["trial", "n_estimators", "max_depth", "learning_rate", "subsample", "mae"],
-        )
+        return pd.DataFrame({"trial": [trial], "mae": [mae if math.isfinite(mae) else math.inf]})
+
+    rows = matrix.withColumn("trial", F.explode(F.array(*map(F.lit, settings))))
+    scored = models.spread(rows, ["trial"]).groupBy("trial").applyInPandas(run, "trial int, mae double")
+    return {row.trial: row.mae for row in scored.collect()}
 
-    scored = models.spread(rows, ["trial"]).groupBy("trial").applyInPandas(
-        run, "trial int, n_estimators int, max_depth int, learning_rate double, subsample double, mae double"
+
+def tune_gbt(spark: SparkSession, tables_dir: str, n_trials: int = 10) -> DataFrame:
+    """Boosted-tree settings tried on the global matrix, in rounds that learn from earlier ones."""
+    path = f"{fresh_dir(spark, 'tuning')}/matrix"
+    split = fe.chronological_split(alerts.global_feature_matrix(spark, tables_dir), test_size=TEST_SIZE)
+    # Reading n_train makes a series that is too short fail here.
+    split.where("n_train > 0").select("bucket", TARGET, *FEATURES).write.parquet(path)
+    matrix = spark.read.parquet(path)
+    trials = search(lambda some: _trial_errors(matrix, some), n_trials, SEED)
+    best = best_trial(trials)
+    return spark.createDataFrame(
+        [(number, *settings, mae, number == best) for number, settings, mae in trials],
+        "trial int, n_estimators int, max_depth int, learning_rate double, subsample double, mae double, is_best boolean",
     )
-    best = Window.orderBy("mae", "trial")
-    return scored.withColumn("is_best", F.row_number().over(best) == 1)
 
 
 def sarima_orders(n_trials: int = 8, seed: int = SEED, season: int = 24) -> list[tuple]:

@@ -18,7 +18,7 @@ from alertcast.functions.time import utc_wall
 from alertcast.operators import events as ev
 from alertcast.operators import features as fe
 from alertcast.operators import forecast as fc
-from alertcast.operators import linear, models
+from alertcast.operators import linear, seasonal_ar
 from alertcast.operators import monitoring as mon
 from alertcast.operators import registry as reg
 from alertcast.operators import resample as rs
@@ -76,7 +76,7 @@ def backtests(series: DataFrame, matrix: DataFrame, fits: DataFrame) -> DataFram
     predicted = {
         "seasonal_naive": fc.seasonal_naive_backtest(series, ["run"], test_size=test_size, short="skip"),
         "ar1": fc.ar1_backtest(series, ["run"], test_size=test_size),
-        "sarima": models.arima_backtest(series, ["run"], TARGET, (1, 0, 0), forecasting.SEASONAL, test_size),
+        "sarima": seasonal_ar.backtest(series, ["run"], TARGET, test_size),
         "linear": _linear_predictions(fe.chronological_split(matrix, ["run"], test_size=test_size)),
         "gbt_min_leaf": forecasting.gbt_min_leaf_predictions(matrix, ["run"]),
     }

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from alertcast.functions.metrics import regression_metrics
 from alertcast.operators import features as fe
-from alertcast.operators import linear, models
+from alertcast.operators import linear, models, seasonal_ar
 from alertcast.operators.boosting import depthwise_params, leafwise_params
 from alertcast.operators import arima as arima_fit
 from alertcast.operators.search import Settings, best_trial, search
@@ -24,7 +24,6 @@ TARGET = "alert_count"
 FEATURES = fe.feature_columns(TARGET)
 TEST_SIZE = 0.2
 SEED = 42
-SEASONAL = (1, 0, 0, 24)
 
 
 def _metrics(preds: DataFrame, model: str, keys=()) -> DataFrame:
@@ -75,8 +74,25 @@ def arima_by_series(spark: SparkSession, tables_dir: str, order=(1, 0, 0), seaso
 
 
 def sarima_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SARIMA (1,0,0)(1,0,0,24) on the global and every regional series."""
-    return arima_by_series(spark, tables_dir, (1, 0, 0), SEASONAL)
+    """SARIMA (1,0,0)(1,0,0,24) by maximum likelihood on the global and every regional series."""
+    preds = seasonal_ar.backtest(alerts.series_panel(spark, tables_dir), ["series"], TARGET, TEST_SIZE)
+    return regression_metrics(preds, ["series"]).withColumn("order", F.lit("(1,0,0)(1,0,0,24)"))
+
+
+def sarima_forecast_ahead(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The next 24 hours of the global and every regional series, with 95% intervals.
+
+    The fitted coefficients and error variance of each series are written to ``models``
+    under ``out_dir`` (a new folder unless given). Forecasts may be negative.
+    """
+    path = f"{out_dir or fresh_dir(spark, 'sarima')}/models"
+    seasonal_ar.fit(alerts.series_panel(spark, tables_dir), ["series"], TARGET).write.parquet(path)
+    ahead = seasonal_ar.forecast(spark.read.parquet(path), horizon=24)
+    margin = F.col("standard_error") * 1.96
+    return ahead.select(
+        "series", "step", F.timestamp_micros(F.unix_micros("last_bucket") + F.col("step") * 3_600_000_000).alias("bucket"),
+        "prediction", (F.col("prediction") - margin).alias("lower"), (F.col("prediction") + margin).alias("upper"),
+    )
 
 
 def per_region_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +120,8 @@ def backtest_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         return df.select(F.lit("global").alias("scope"), F.lit(alerts.GLOBAL_SERIES).alias("series"), "model", "n", "mae", "rmse", "mape")
 
     ar1 = alerts.ar1_by_series(spark, tables_dir).where(F.col("series") == alerts.GLOBAL_SERIES).withColumn("model", F.lit("ar1"))
-    sarima_preds = models.arima_backtest(
-        alerts.global_hourly_counts(spark, tables_dir), [], TARGET, (1, 0, 0), SEASONAL, TEST_SIZE
-    )
+    counts = alerts.global_hourly_counts(spark, tables_dir).withColumn("series", F.lit(alerts.GLOBAL_SERIES))
+    sarima_preds = seasonal_ar.backtest(counts, ["series"], TARGET, TEST_SIZE)
     parts = [
         glob(alerts.naive_global(spark, tables_dir)),
         glob(_metrics(linear_predictions(matrix), "linear")),

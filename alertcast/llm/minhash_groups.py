@@ -27,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertcast.llm.components import connected_components
@@ -43,6 +43,7 @@ CHUNK_ERRORS = 1
 PIVOT_ROUNDS = 3
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 MAX_DISTANCE = CHUNKS * (CHUNK_ERRORS + 1) - 1
+LEFT_OUT_BITS = np.uint64(SYMBOLS.bit_length())
 
 _DRAWN = np.random.default_rng(85).integers(0, 1 << 63, (2, SYMBOLS), dtype=np.uint64)
 _FACTORS, _SHIFTS = _DRAWN[0] * np.uint64(2) + np.uint64(1), _DRAWN[1]
@@ -77,12 +78,16 @@ def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, doc): every chunk of a signature without each of its symbols in turn."""
+    """(key, doc): every chunk of a signature without each of its symbols in turn.
+
+    The last bits of a key say which symbol it leaves out.
+    """
     kept = np.array([[k for k in range(CHUNK_SYMBOLS) if k != left_out] for left_out in range(CHUNK_SYMBOLS)])
     for batch in batches:
         n = batch.num_rows
         symbols = batch.column(1).flatten().to_numpy().view(np.uint16).reshape(n, CHUNKS, CHUNK_SYMBOLS)
         keys = mix(np.ascontiguousarray(symbols[:, :, kept]).view(np.uint64).reshape(n, -1) + mix(np.arange(CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64)))
+        keys = keys >> LEFT_OUT_BITS << LEFT_OUT_BITS | np.arange(SYMBOLS, dtype=np.uint64)
         docs = np.repeat(batch.column(0).to_numpy(), keys.shape[1])
         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(docs)], ["key", "doc"])
 
@@ -97,6 +102,21 @@ def _close_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _close_and_first_met() -> Column:
+    """Whether two documents under a key are close enough by signature and have no earlier common key.
+
+    As a condition of the join under keys, it makes each such pair once.
+    """
+    left_out = F.col("key").bitwiseAND((1 << int(LEFT_OUT_BITS)) - 1).cast("int")
+    differs = [(F.get("signature", F.lit(i)) != F.get("signature_b", F.lit(i))).cast("int") for i in range(SYMBOLS)]
+    errors = [sum(differs[first + 1 : first + CHUNK_SYMBOLS], differs[first]) for first in range(0, SYMBOLS, CHUNK_SYMBOLS)]
+    # An equal chunk gives a common key for each of its symbols, the first of which counts.
+    first_met = (left_out % CHUNK_SYMBOLS == 0) | (F.get("signature", left_out) != F.get("signature_b", left_out))
+    for chunk, wrong in enumerate(errors[:-1]):
+        first_met &= (left_out < (chunk + 1) * CHUNK_SYMBOLS) | (wrong > CHUNK_ERRORS)
+    return first_met & (sum(errors[1:], errors[0]) <= MAX_DISTANCE)
+
+
 def _placed(met: DataFrame, roots: DataFrame, order: int) -> DataFrame:
     """(key, doc, root, pivot, pivot_root): every document under a key with the key's pivot, and the group of both.
 
@@ -143,13 +163,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
         roots = staged(connected_components(links), "pivot-groups")
 
     placed = staged(_placed(met, roots, PIVOT_ROUNDS - 1), "placed-documents")
-    apart = staged(placed.where("root <> pivot_root").select("key", F.col("doc").alias("b"), F.col("root").alias("root_b")), "documents-apart")
+    some_apart = placed.where("root <> pivot_root").select("key").distinct()
+    placed = staged(
+        placed.join(some_apart, "key", "left_semi").join(classes.select(F.col("class_id").alias("doc"), "signature"), "doc")
+        .select("key", "doc", "root", (F.col("root") != F.col("pivot_root")).alias("apart"), "signature"),
+        "documents-to-compare",
+    )
+    apart = placed.where("apart").select("key", F.col("doc").alias("b"), F.col("root").alias("root_b"), F.col("signature").alias("signature_b"))
     across = (
-        placed.join(apart, "key").where("root <> root_b AND (root = pivot_root OR doc < b)")
-        .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
+        placed.join(apart, "key").where("root <> root_b AND (NOT apart OR doc < b)").where(_close_and_first_met())
+        .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))
     )
-    untested = _close_pairs(across.join(tested, ["a", "b"], "left_anti"), classes)
-    crossing = verified_links(untested, known, width, percent)
+    crossing = verified_links(across.join(tested, ["a", "b"], "left_anti"), known, width, percent)
     groups = staged(connected_components(links.unionByName(crossing)), "groups").toDF("class_id", "root")
     return (
         described.select("doc_id", "n_shingles", "set_id").join(classes.select("set_id", "class_id"), "set_id", "left")

@@ -39,9 +39,14 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
         raise query.exception()
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's output under ``batch_id=<n>``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int, by: str | None = None) -> None:
+    """Write one micro-batch's output under ``batch_id=<n>``, replacing a replay.
+
+    With ``by``, rows lie in one folder per value of that column, so later batches
+    read only the values they need.
+    """
+    writer = df.hint("rebalance", F.col(by)).write.partitionBy(by) if by else df.write
+    writer.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def folder_exists(spark: SparkSession, folder: str) -> bool:
@@ -50,7 +55,7 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """All batch outputs with their ``batch_id``."""
     reader = spark.read
     if schema is not None:

@@ -4,7 +4,7 @@ function processes what has arrived (restartable from its checkpoint) and each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertcast.functions.time import hour_bucket
@@ -101,6 +101,12 @@ def feed_events_view(spark: SparkSession, sink_dir: str) -> DataFrame:
 # Rate limiter ------------------------------------------------------------------------------
 
 _DAY = 86_400 * 1_000_000
+_REQUESTS = "request_id long, ts timestamp, client_key string, day int, batch_id int"
+_DECISIONS = "request_id long, client_key string, ts timestamp, allowed boolean, remaining int, retry_after int, day int, batch_id int"
+
+
+def _day(ts: str) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(_DAY)).cast("int")
 
 
 def rate_limit_stream(
@@ -113,43 +119,46 @@ def rate_limit_stream(
     is the set of requests admitted in the window before it, read from the
     current decisions, which earlier rows alone determine. Decisions are written
     per (client, day) and the view keeps the latest batch's decision.
+
+    Requests and decisions lie in folders by day. A batch reads none from before the day
+    that precedes its earliest request, so its cost depends on how late rows come and not on how
+    long the stream has run.
     """
     w_us = window_seconds * 1_000_000
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = rq.client_keys(batch).where(~F.col("exempt")).select("request_id", "ts", "client_key")
-        write_batch(keyed, f"{sink_dir}/landed", batch_id)
-        landed = read_batches(spark, f"{sink_dir}/landed").dropDuplicates(["request_id"])
-        new = spark.read.parquet(f"{sink_dir}/landed/batch_id={batch_id}")
-        starts = new.groupBy("client_key").agg(
-            F.min(F.floor(F.unix_micros("ts") / F.lit(_DAY))).cast("bigint").alias("_day0")
-        )
-        replay = landed.join(starts, "client_key").where(F.unix_micros("ts") >= F.col("_day0") * _DAY)
+        keyed = rq.client_keys(batch).where(~F.col("exempt")).select("request_id", "ts", "client_key", _day("ts").alias("day"))
+        write_batch(keyed, f"{sink_dir}/landed", batch_id, by="day")
+        landed = read_batches(spark, f"{sink_dir}/landed", _REQUESTS)
+        new = landed.where(F.col("batch_id") == batch_id)
+        first_day = new.agg(F.min("day")).first()[0]
+        if first_day is None:
+            return
+        starts = new.groupBy("client_key").agg(F.min("day").alias("first_day"))
+        recent = landed.where(F.col("day") >= first_day).dropDuplicates(["request_id"])
+        replay = recent.join(starts, "client_key").where("day >= first_day")
+        rows = replay.select("request_id", "ts", "client_key", F.lit(False).alias("_seed"))
         if folder_exists(spark, f"{sink_dir}/decisions"):
-            seed = (
-                rate_limit_view(spark, sink_dir).where("allowed")
-                .join(starts, "client_key")
-                .where(
-                    (F.unix_micros("ts") < F.col("_day0") * _DAY)
-                    & (F.unix_micros("ts") >= F.col("_day0") * _DAY - w_us)
-                )
-                .select("request_id", "ts", "client_key", F.lit(True).alias("_seed"))
-            )
-        else:
-            seed = spark.createDataFrame([], "request_id bigint, ts timestamp, client_key string, _seed boolean")
-        rows = replay.select("request_id", "ts", "client_key", F.lit(False).alias("_seed")).unionByName(seed)
+            opening = F.col("first_day").cast("long") * _DAY
+            before = _current_decisions(spark, sink_dir, first_day - 1 - w_us // _DAY).where("allowed").join(starts, "client_key")
+            seed = before.where((F.unix_micros("ts") < opening) & (F.unix_micros("ts") >= opening - w_us))
+            rows = rows.unionByName(seed.select("request_id", "ts", "client_key", F.lit(True).alias("_seed")))
         decided = ratelimit.rate_limit_decisions_seeded(rows, limit, window_seconds)
-        out = decided.withColumn("day", F.floor(F.unix_micros("ts") / F.lit(_DAY)).cast("bigint"))
-        write_batch(out, f"{sink_dir}/decisions", batch_id)
+        write_batch(decided.withColumn("day", _day("ts")), f"{sink_dir}/decisions", batch_id, by="day")
 
     run_available(read_stream(spark, source_dir, REQUEST_LOG), process, checkpoint_dir)
 
 
+def _current_decisions(spark: SparkSession, sink_dir: str, first_day: int | None = None) -> DataFrame:
+    """The latest decision of every request, from ``first_day`` on if given."""
+    decisions = read_batches(spark, f"{sink_dir}/decisions", _DECISIONS)
+    if first_day is not None:
+        decisions = decisions.where(F.col("day") >= first_day)
+    return latest_per_key(decisions, ["client_key", "day"])
+
+
 def rate_limit_view(spark: SparkSession, sink_dir: str) -> DataFrame:
-    decisions = read_batches(spark, f"{sink_dir}/decisions")
-    return latest_per_key(decisions, ["client_key", "day"]).select(
-        "request_id", "client_key", "ts", "allowed", "remaining", "retry_after"
-    )
+    return _current_decisions(spark, sink_dir).select("request_id", "client_key", "ts", "allowed", "remaining", "retry_after")
 
 
 # Scoring ------------------------------------------------------------------------------------

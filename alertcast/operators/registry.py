@@ -257,25 +257,28 @@ class ModelRegistry:
     def model_path(self, model_name: str, version: str) -> str:
         return f"{self.root}/models/{model_name}/{version}"
 
-    def _next_promotion_id(self) -> int:
-        """An id above all stored ones that no other writer has or gets."""
-        number = int(self.promotions().agg(F.max("promotion_id")).first()[0] or 0) + 1
-        while not claim(self.spark, f"{self.root}/claims/promotion-{number}"):
+    def _new_promotion_ids(self, n: int) -> list[int]:
+        """``n`` ids above all stored ones that no other writer has or gets."""
+        number, ids = int(self.promotions().agg(F.max("promotion_id")).first()[0] or 0), []
+        while len(ids) < n:
             number += 1
-        return number
+            if claim(self.spark, f"{self.root}/claims/promotion-{number}"):
+                ids.append(number)
+        return ids
 
-    def _new_version(self, model_name: str, now: dt.datetime) -> tuple[str, dt.datetime]:
-        """A version stamp above all stored ones of the model that no other writer has or gets."""
-        newest = self.versions().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
+    def _new_version(self, model_names: DataFrame, now: dt.datetime) -> tuple[str, dt.datetime]:
+        """A version stamp above all stored ones of these models that no other writer has or gets."""
+        newest = self.versions().join(model_names, "model_name", "left_semi").agg(F.max("version")).first()[0]
         if newest and newest >= version_stamp(now):
             now = dt.datetime.strptime(newest, "%Y%m%dT%H%M%S.%fZ").replace(tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=1)
-        while not claim(self.spark, f"{self.root}/claims/{model_name}/{version_stamp(now)}"):
+        while not claim(self.spark, f"{self.root}/claims/version-{version_stamp(now)}"):
             now += dt.timedelta(microseconds=1)
         return version_stamp(now), now
 
-    def _append_promotion(self, model_name: str, version: str, action: str, at: dt.datetime) -> None:
-        row = [(self._next_promotion_id(), model_name, version, at, action)]
-        self.spark.createDataFrame(row, MODEL_PROMOTIONS).coalesce(1).write.mode("append").parquet(
+    def _append_promotions(self, model_names: Sequence[str], version: str, action: str, at: dt.datetime) -> None:
+        ids = self._new_promotion_ids(len(model_names))
+        rows = [(number, name, version, at, action) for number, name in zip(ids, model_names, strict=True)]
+        self.spark.createDataFrame(rows, MODEL_PROMOTIONS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/promotions"
         )
 
@@ -300,7 +303,7 @@ class ModelRegistry:
         Writers that register at once all succeed, and the last promotion decides.
         """
         now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
-        version, now = self._new_version(model_name, now)
+        version, now = self._new_version(self.spark.createDataFrame([(model_name,)], "model_name string"), now)
         path = self.model_path(model_name, version)
         if save_model is not None:
             save_model(path)
@@ -312,9 +315,24 @@ class ModelRegistry:
         meta.setdefault("artifact_path", path)
         row = [(model_name, version, now, {k: float(v) for k, v in metrics.items()}, list(feature_columns), meta)]
         self.spark.createDataFrame(row, MODEL_VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
-        self._append_promotion(model_name, version, "register", now)
+        self._append_promotions([model_name], version, "register", now)
         return {"model_name": model_name, "version": version, "created_at_utc": now, "artifact_path": path}
 
+    def register_all(self, models: DataFrame, now: dt.datetime | None = None) -> str:
+        """Register many models under one new version, which becomes current for each; returns the version.
+
+        ``models`` has a row per model: model_name, metrics, feature_columns, metadata, and the
+        intercept, weights and nodes of its artifact. All are stored before the first is promoted.
+        Only the names pass through the driver.
+        """
+        now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
+        version, now = self._new_version(models.select("model_name"), now)
+        stamped = models.withColumns({"version": F.lit(version), "created_at_utc": F.timestamp_micros(F.lit(round(now.timestamp() * 1_000_000)))})
+        stamped.select(*MODEL_ARTIFACTS.fieldNames()).write.mode("append").parquet(f"{self.root}/artifacts")
+        stamped.select(*MODEL_VERSIONS.fieldNames()).write.mode("append").parquet(f"{self.root}/versions")
+        self._append_promotions(sorted(row.model_name for row in models.select("model_name").collect()), version, "register", now)
+        return version
+
     def rollback(self, model_name: str, version: str, now: dt.datetime | None = None) -> dict:
         """Point ``model_name`` at a stored older ``version``; fails, writing nothing,
         when that version is not stored."""
@@ -328,5 +346,5 @@ class ModelRegistry:
             raise ValueError(f"Unknown version {version!r} of model {model_name!r}")
         before = self.current(model_name)
         now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
-        self._append_promotion(model_name, version, "rollback", now)
+        self._append_promotions([model_name], version, "rollback", now)
         return {"model_name": model_name, "current_version": version, "previous_current": before, "action": "rollback"}

@@ -154,10 +154,12 @@ def backtest_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 # Production fit ------------------------------------------------------------------------
 
 
-def fit_boosters(matrix: DataFrame, keys: list[str], params) -> DataFrame:
+def fit_boosters(matrix: DataFrame, keys: list[str], params, strict: bool = True) -> DataFrame:
     """Boosted trees on the training part of each key's feature matrix: the trees as
     one JSON document, the row counts and the holdout errors.
 
+    Unless ``strict``, a fit that fails stops no other: its row has the ``failure`` and no model.
+
     A matrix has one row per hour of its series, so it is bounded by the time
     range, not by the event volume; each is fitted inside one task.
     """
@@ -165,9 +167,19 @@ def fit_boosters(matrix: DataFrame, keys: list[str], params) -> DataFrame:
 
     from alertcast.operators.boosting import HistogramBooster, booster_to_json
 
-    fitted = "model_json string, n_train bigint, n_holdout bigint, mae double, rmse double, mape double"
+    fitted = "model_json string, n_train bigint, n_holdout bigint, mae double, rmse double, mape double, failure string"
     schema = StructType([*(matrix.schema[key] for key in keys), *StructType.fromDDL(fitted)])
 
+    def fit_or_report(pdf: pd.DataFrame) -> pd.DataFrame:
+        try:
+            return fit(pdf)
+        except Exception as error:
+            if strict:
+                raise
+            cut = int(math.floor(len(pdf) * (1.0 - TEST_SIZE)))
+            row = [*pdf[keys].iloc[0], None, cut, len(pdf) - cut, None, None, None, f"{type(error).__name__}: {error}"]
+            return pd.DataFrame([row], columns=schema.fieldNames())
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("bucket", kind="mergesort")
         m = len(pdf)
@@ -178,10 +190,10 @@ def fit_boosters(matrix: DataFrame, keys: list[str], params) -> DataFrame:
         e = y[cut:] - model.predict(X[cut:])
         d = np.where(y[cut:] == 0, 1.0, y[cut:])
         errors = [float(np.mean(np.abs(e))), float(np.sqrt(np.mean(e * e))), float(100 * np.mean(np.abs(e / d)))]
-        row = [*pdf[keys].iloc[0], booster_to_json(model, FEATURES), cut, m - cut, *errors]
+        row = [*pdf[keys].iloc[0], booster_to_json(model, FEATURES), cut, m - cut, *errors, None]
         return pd.DataFrame([row], columns=schema.fieldNames())
 
-    return models.spread(matrix.select(*keys, "bucket", TARGET, *FEATURES), keys).groupBy(*keys).applyInPandas(fit, schema)
+    return models.spread(matrix.select(*keys, "bucket", TARGET, *FEATURES), keys).groupBy(*keys).applyInPandas(fit_or_report, schema)
 
 
 def fit_booster_on_train(matrix: DataFrame, params) -> Row:

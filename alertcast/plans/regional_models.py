@@ -37,7 +37,7 @@ def fit_regional_models_job(spark: SparkSession, tables_dir: str, out_dir: str |
     errors = F.create_map(*[x for name in ("mae", "rmse", "mape") for x in (F.lit(name), F.col(name))])
     about = {"series": F.col("region"), "target_column": F.lit(forecasting.TARGET), "tuned": F.lit("false"), "artifact_path": F.lit(f"{out_dir}/fits")}
     version = monitoring.working_registry(spark, tables_dir).register_all(
-        fitted.withColumn("trees", F.udf(stored_trees, TREES)("model_json")).select(
+        fitted.withColumn("trees", F.udf(stored_trees, TREES, useArrow=False)("model_json")).select(
             "model_name", errors.alias("metrics"), F.array(*map(F.lit, forecasting.FEATURES)).alias("feature_columns"),
             F.create_map(*[x for key, value in about.items() for x in (F.lit(key), value)]).alias("metadata"),
             "trees.intercept", F.array().cast("array<double>").alias("weights"), "trees.nodes",

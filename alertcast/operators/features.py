@@ -65,10 +65,13 @@ def build_features(
     order: str = "bucket",
     zone: str = DEFAULT_ZONE,
     drop_na: bool = True,
+    lagged: bool = False,
 ) -> DataFrame:
-    """Calendar features plus lags; rows with a missing lag dropped (``n - max(lags)`` remain)."""
+    """Calendar features plus lags; rows with a missing lag dropped (``n - max(lags)`` remain).
+
+    ``lagged`` says that the series was made with its lag columns."""
     lags = list(lags) if lags else list(DEFAULT_LAGS)
-    out = lag_features(series, target, lags, keys, order)
+    out = series if lagged else lag_features(series, target, lags, keys, order)
     out = calendar_features(out, order, zone).withColumn(target, F.col(target).cast("double"))
     cols = [*keys, order, target, *CALENDAR_COLUMNS, *[lag_column_name(target, k) for k in lags]]
     out = out.select(*cols)
@@ -94,19 +97,22 @@ def chronological_split(
     order: str = "bucket",
     test_size: float = 0.2,
     strict: bool = True,
+    placed: bool = False,
 ) -> DataFrame:
     """Add ``position`` (1-based), ``n``, ``n_train`` and ``is_train`` per series.
 
+    ``placed`` says that the series was made with ``position`` and ``n``.
+
     The first ``floor(n * (1 - test_size))`` rows train. With ``strict`` a
     series shorter than 3 rows or a cut leaving a side empty fails the job.
     """
     if not 0.0 < test_size < 1.0:
         raise ValueError("test_size must lie strictly between 0 and 1")
-    w = series_window(keys, order)
-    whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    out = df.withColumns(
-        {"position": F.row_number().over(w), "n": F.count(F.lit(1)).over(whole)}
-    ).withColumn("n_train", train_row_count(F.col("n"), test_size))
+    if not placed:
+        w = series_window(keys, order)
+        whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
+        df = df.withColumns({"position": F.row_number().over(w), "n": F.count(F.lit(1)).over(whole)})
+    out = df.withColumn("n_train", train_row_count(F.col("n"), test_size))
     if strict:
         bad = (F.col("n") < 3) | (F.col("n_train") < 1) | (F.col("n_train") >= F.col("n"))
         out = out.withColumn(

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertcast.functions.time import MICROS_PER_HOUR
-from alertcast.operators.features import chronological_split, series_window
-from alertcast.operators.resample import expand_instants
+from alertcast.operators.features import chronological_split, lag_column_name, series_window
 
 
 def seasonal_naive_backtest(
@@ -27,19 +26,21 @@ def seasonal_naive_backtest(
     season: int = 24,
     test_size: float = 0.2,
     short: str = "error",
+    lagged: bool = False,
 ) -> DataFrame:
     """Predict each holdout point by the value ``season`` rows earlier.
 
     History for the lag is training plus holdout actuals, so every holdout
     point has a prediction once training holds a full season. ``short``:
     ``"error"`` fails the job when a series has fewer than ``season`` training
-    rows, ``"skip"`` leaves such series (and empty holdouts) out.
+    rows, ``"skip"`` leaves such series (and empty holdouts) out. ``lagged`` says that
+    the series was made with its positions and the lag of one season.
     """
     keys = list(keys)
-    split = chronological_split(series, keys, order, test_size, strict=(short == "error"))
-    w = series_window(keys, order)
+    split = chronological_split(series, keys, order, test_size, strict=(short == "error"), placed=lagged)
     y = F.col(target).cast("double")
-    out = split.withColumn("prediction", F.lag(y, season).over(w)).withColumn("actual", y)
+    earlier = F.col(lag_column_name(target, season)) if lagged else F.lag(y, season).over(series_window(keys, order))
+    out = split.withColumn("prediction", earlier).withColumn("actual", y)
     if short == "error":
         # Part of the prediction itself: a guard in a column that nobody reads is never evaluated.
         missing = F.raise_error(F.lit(f"Seasonal naive needs at least {season} training rows"))
@@ -63,23 +64,28 @@ def seasonal_naive_forecast(
     A series with fewer than ``season`` rows fails the job (``short="error"``) or
     is left out (``short="skip"``)."""
     keys = list(keys)
-    last = series.groupBy(*keys).agg(F.max(order).alias("_last"), F.count("*").alias("_n"))
+    # The newest row of each hour of the season: one pass that keeps a few values per
+    # series, where a join would carry every series twice.
+    hour = F.floor(F.unix_micros(order) / F.lit(MICROS_PER_HOUR))
+    newest = series.groupBy(*keys, F.pmod(hour, F.lit(season)).alias("_place")).agg(
+        F.max(order).alias("_source"), F.max_by(F.col(target).cast("double"), order).alias("_value"), F.count("*").alias("_rows")
+    )
+    last = newest.groupBy(*keys).agg(
+        F.max("_source").alias("_last"),
+        F.sum("_rows").alias("_n"),
+        F.map_from_entries(F.collect_list(F.struct("_source", "_value"))).alias("_recent"),
+    )
     if short == "skip":
         last = last.where(F.col("_n") >= season)
     steps = last.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    steps = steps.withColumn(
-        order, F.timestamp_micros(F.unix_micros("_last") + F.col("step") * F.lit(MICROS_PER_HOUR))
-    ).withColumn(
-        "_source", F.timestamp_micros(F.unix_micros(order) - F.lit(season * MICROS_PER_HOUR))
-    )
-    hist = series.select(*keys, F.col(order).alias("_source"), F.col(target).cast("double").alias("_value"))
-    out = steps.join(hist, [*keys, "_source"], "left")
+    steps = steps.withColumn(order, F.timestamp_micros(F.unix_micros("_last") + F.col("step") * F.lit(MICROS_PER_HOUR)))
+    source = F.timestamp_micros(F.unix_micros(order) - F.lit(season * MICROS_PER_HOUR))
     missing = F.raise_error(F.lit(f"Forecast needs at least {season} history rows"))
-    return out.select(
+    return steps.select(
         *keys,
         F.col("step").cast("int").alias("step"),
         order,
-        F.when(F.col("_n") < season, missing).when(F.col("step") <= season, F.col("_value")).alias("prediction"),
+        F.when(F.col("_n") < season, missing).when(F.col("step") <= season, F.try_element_at("_recent", source)).alias("prediction"),
     )
 
 

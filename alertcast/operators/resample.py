@@ -3,14 +3,15 @@
 Counting is a hash aggregate (partial counts before the shuffle absorb hot
 keys). The dense index is generated from the bucket bounds per key and
 left-joined to the counts, so output size is keys x buckets while every array
-materialised in a row stays of constant size.
+materialised in a row stays of constant size. Where each key has its own span,
+the empty hours are put in between the counts instead, without a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertcast.functions.time import (
@@ -20,20 +21,32 @@ from alertcast.functions.time import (
     hours_in_local_day,
     local_date,
 )
+from alertcast.operators.features import lag_column_name
 
 _CHUNK = 1024
 
 
-def _spread(chunks: DataFrame) -> DataFrame:
-    """Round-robin the chunk rows over the session's shuffle partitions.
+def _spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Deal rows over the session's shuffle partitions, by ``keys`` if given.
 
-    Span rows (one per key, or one in all) are tiny, so adaptive execution packs
+    Span rows (one per key, or one in all) and sparse counts are tiny, so adaptive execution packs
     them into a single partition, while the rows generated from them cover every
     step of every span. A fixed spread makes the generation run in parallel;
     later per-key steps shuffle the generated rows by their real size.
     """
-    parts = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return chunks.repartition(parts)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *keys)
+
+
+def _count_up(df: DataFrame, n: Column, out: str, spread: bool = False) -> DataFrame:
+    """One row per integer ``out`` from 0 to ``n`` for every row, through chunks so that no array is long."""
+    zero = F.lit(0).cast("bigint")
+    chunks = df.withColumn("_n", n).withColumn("_chunk", F.explode(F.sequence(zero, F.floor(F.col("_n") / _CHUNK))))
+    if spread:
+        chunks = _spread(chunks)
+    left = F.least(F.lit(_CHUNK - 1).cast("bigint"), F.col("_n") - F.col("_chunk") * _CHUNK)
+    steps = chunks.withColumn("_j", F.explode(F.sequence(zero, left)))
+    return steps.withColumn(out, F.col("_chunk") * _CHUNK + F.col("_j")).drop("_n", "_chunk", "_j")
 
 
 def expand_instants(df: DataFrame, lo: str, hi: str, step_micros: int, out: str) -> DataFrame:
@@ -45,18 +58,8 @@ def expand_instants(df: DataFrame, lo: str, hi: str, step_micros: int, out: str)
     """
     lo_m = F.unix_micros(F.col(lo))
     n = F.floor((F.unix_micros(F.col(hi)) - lo_m) / F.lit(step_micros)).cast("bigint")
-    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(n / _CHUNK).cast("bigint")))
-    with_chunk = _spread(df.withColumn("_n", n).withColumn("_chunk", chunk))
-    inner = F.explode(
-        F.sequence(
-            F.lit(0).cast("bigint"),
-            F.least(F.lit(_CHUNK - 1).cast("bigint"), F.col("_n") - F.col("_chunk") * _CHUNK),
-        )
-    )
-    steps = with_chunk.withColumn("_j", inner).withColumn("_k", F.col("_chunk") * _CHUNK + F.col("_j"))
-    return steps.withColumn(
-        out, F.timestamp_micros(lo_m + F.col("_k") * F.lit(step_micros))
-    ).drop("_n", "_chunk", "_j", "_k")
+    steps = _count_up(df, n, "_k", spread=True)
+    return steps.withColumn(out, F.timestamp_micros(lo_m + F.col("_k") * F.lit(step_micros))).drop("_k")
 
 
 def expand_dates(df: DataFrame, lo: str, hi: str, out: str) -> DataFrame:
@@ -104,14 +107,57 @@ def dense_hourly_counts(
     ts_col: str = "event_ts",
     spine: str = "full",
     out: str = "alert_count",
+    lags: Sequence[int] = (),
 ) -> DataFrame:
     """Gap-free hourly counts per key (``keys=()`` gives one global series).
 
     ``spine``: ``"full"`` puts every key on every hour from the overall first to
     the overall last bucket; ``"own"`` makes each key dense over its own span;
-    ``"union"`` uses the hours lying in at least one key's own span.
+    ``"union"`` uses the hours lying in at least one key's own span. ``lags`` as in
+    :func:`fill_gaps`, for ``"own"`` only.
+    """
+    return densify_hourly(bucket_counts(events, keys, ts_col, out=out), keys, spine, out, lags)
+
+
+def fill_gaps(
+    counts: DataFrame, keys: Sequence[str], out: str = "alert_count", lags: Sequence[int] = ()
+) -> DataFrame:
+    """Every hour from each key's first to its last count, 0 where there is none.
+
+    Only the sparse counts are shuffled and sorted; the empty hours up to the next
+    count are generated behind each of them. With ``lags`` every hour also gets
+    ``<out>_lag_<k>`` (double; null before the first hour), its ``position`` from 1
+    and the series' length ``n``, so that many long series need no window over
+    their generated hours.
     """
-    return densify_hourly(bucket_counts(events, keys, ts_col, out=out), keys, spine, out)
+    order = Window.partitionBy(*keys).orderBy("_hour")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sparse = _spread(counts, keys).withColumn("_hour", F.floor(F.unix_micros("bucket") / F.lit(MICROS_PER_HOUR)))
+    placed = {"_gap": F.coalesce(F.lead("_hour").over(order) - F.col("_hour") - 1, F.lit(0))}
+    if lags:
+        entry = F.struct("_hour", F.col(out).cast("double"))
+        placed |= {
+            "_first": F.min("_hour").over(whole),
+            "n": F.max("_hour").over(whole) - F.min("_hour").over(whole) + 1,
+            "_recent": F.collect_list(entry).over(order.rangeBetween(-max(lags), 0)),
+        }
+    sparse = sparse.withColumns(placed)
+    if lags:
+        sparse = sparse.withColumn("_recent", F.map_from_entries("_recent"))
+    steps = _count_up(sparse, F.greatest("_gap", F.lit(0)), "_step").withColumn("_at", F.col("_hour") + F.col("_step"))
+    added = {}
+    if lags:
+        added = {"position": F.col("_at") - F.col("_first") + 1, "n": F.col("n")}
+        for k in lags:
+            earlier = F.col("_at") - F.lit(k)
+            value = F.coalesce(F.try_element_at("_recent", earlier), F.lit(0.0))
+            added[lag_column_name(out, k)] = F.when(earlier >= F.col("_first"), value)
+    return steps.select(
+        *keys,
+        F.timestamp_micros(F.col("_at") * F.lit(MICROS_PER_HOUR)).alias("bucket"),
+        F.when(F.col("_step") == 0, F.col(out)).otherwise(F.lit(0)).cast("bigint").alias(out),
+        *[column.alias(name) for name, column in added.items()],
+    )
 
 
 def densify_hourly(
@@ -119,10 +165,15 @@ def densify_hourly(
     keys: Sequence[str] = (),
     spine: str = "full",
     out: str = "alert_count",
+    lags: Sequence[int] = (),
 ) -> DataFrame:
-    """Zero-fill sparse ``(keys, bucket, out)`` hourly counts; ``spine`` as in
+    """Zero-fill sparse ``(keys, bucket, out)`` hourly counts; ``spine`` and ``lags`` as in
     :func:`dense_hourly_counts`. Lets one sparse count table feed several rollups."""
     keys = list(keys)
+    if spine == "own" and keys:
+        return fill_gaps(counts, keys, out, lags)
+    if lags:
+        raise ValueError("Lags are only added to keyed series over their own spans")
     # The spans are taken from the counts, not from the events: the filter on the
     # summed count (always true) keeps the optimizer from folding this aggregate
     # onto the raw events, so the grid and the join below share one shuffle of
@@ -130,7 +181,7 @@ def densify_hourly(
     span_aggs = [F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"), F.sum(out).alias("_total")]
     spans = counts.groupBy(*keys).agg(*span_aggs) if keys else counts.agg(*span_aggs)
     spans = spans.where(F.col("_total") > 0).drop("_total")
-    if spine == "own" or not keys:
+    if not keys:
         grid = expand_instants(spans, "_lo", "_hi", MICROS_PER_HOUR, "bucket")
     elif spine == "full":
         grid = expand_instants(_attach_global_bounds(spans, "_lo", "_hi"), "_lo", "_hi", MICROS_PER_HOUR, "bucket")
@@ -195,8 +246,6 @@ def event_profile(events: DataFrame) -> DataFrame:
 
 def key_frequencies(events: DataFrame, key: str = "region") -> DataFrame:
     """Events per key, most frequent first, with a distinct 1-based rank."""
-    from pyspark.sql import Window
-
     counts = events.groupBy(key).agg(F.count("*").alias("n_events"))
     w = Window.orderBy(F.desc("n_events"), F.asc(key))
     return counts.withColumn("rank", F.row_number().over(w))

@@ -5,6 +5,8 @@ input tables and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -74,15 +76,16 @@ def regional_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.dense_daily_counts(clean_events(spark, tables_dir), ["region"])
 
 
-def location_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly counts per community, each dense over its own span."""
+def location_hourly_counts(spark: SparkSession, tables_dir: str, lags: Sequence[int] = ()) -> DataFrame:
+    """Hourly counts per community, each dense over its own span; ``lags`` as in
+    :func:`alertcast.operators.resample.fill_gaps`."""
     events = clean_events(spark, tables_dir).where(F.col("location").isNotNull())
-    return rs.dense_hourly_counts(events, ["location"], spine="own")
+    return rs.dense_hourly_counts(events, ["location"], spine="own", lags=lags)
 
 
 def hourly_counts_by_level(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The global series, the regional panel (shared spine) and the community
-    series (own spans), all rolled up from one count per (region, community, hour).
+    series (own spans, with lags), all rolled up from one count per (region, community, hour).
 
     The optimizer pushes different filters into each rollup, so their plans would
     not share the event scan; the fine counts, at most one row per event and
@@ -97,7 +100,8 @@ def hourly_counts_by_level(spark: SparkSession, tables_dir: str) -> tuple[DataFr
 
     glob = rs.densify_hourly(rollup([]))
     regional = rs.densify_hourly(rollup(["region"]), ["region"], spine="full")
-    local = rs.densify_hourly(rollup(["location"]).where(F.col("location").isNotNull()), ["location"], spine="own")
+    by_location = rollup(["location"]).where(F.col("location").isNotNull())
+    local = rs.densify_hourly(by_location, ["location"], spine="own")
     return glob, regional, local
 
 

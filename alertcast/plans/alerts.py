@@ -199,7 +199,7 @@ def naive_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 def naive_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-hour-yesterday backtest for every community series at once."""
     preds = fc.seasonal_naive_backtest(
-        location_hourly_counts(spark, tables_dir), ["location"], season=SEASON, test_size=TEST_SIZE, short="skip"
+        location_hourly_counts(spark, tables_dir, [SEASON]), ["location"], season=SEASON, test_size=TEST_SIZE, short="skip", lagged=True
     )
     return regression_metrics(preds, ["location"])
 

@@ -34,3 +34,13 @@ def test_forecast_reads_a_series_once(spark, small_dir):
     assert {k: v for k, v in found.items() if v} == {("a", 24): 5.0, ("b", 24): 2.0}
     assert found["a", 1] == 0 and found["a", 25] is None
     assert "Join" not in "\n".join(plan_lines(alerts.location_forecast_ahead(spark, small_dir)))
+
+
+def test_backtest_takes_lags_from_the_counts(spark, small_dir):
+    _, counts = made_up_counts(spark)
+    plain = fc.seasonal_naive_backtest(rs.densify_hourly(counts, ["location"], spine="own"), ["location"], short="skip")
+    lagged = fc.seasonal_naive_backtest(
+        rs.densify_hourly(counts, ["location"], spine="own", lags=[24]), ["location"], short="skip", lagged=True
+    )
+    assert sorted(lagged.collect()) == sorted(plain.collect())
+    assert "Window" not in steps_over_hours(alerts.naive_by_location(spark, small_dir))

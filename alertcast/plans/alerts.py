@@ -154,7 +154,8 @@ def regional_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-community feature matrix, each community over its own span."""
-    return fe.build_features(location_hourly_counts(spark, tables_dir), keys=["location"])
+    series = location_hourly_counts(spark, tables_dir, fe.DEFAULT_LAGS)
+    return fe.build_features(series, keys=["location"], lagged=True)
 
 
 def regional_split(spark: SparkSession, tables_dir: str) -> DataFrame:

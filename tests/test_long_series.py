@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from alertcast.operators import features as fe
 from alertcast.operators import forecast as fc
 from alertcast.operators import resample as rs
 from alertcast.plans import alerts
@@ -44,3 +45,13 @@ def test_backtest_takes_lags_from_the_counts(spark, small_dir):
     )
     assert sorted(lagged.collect()) == sorted(plain.collect())
     assert "Window" not in steps_over_hours(alerts.naive_by_location(spark, small_dir))
+
+
+def test_features_take_lags_from_the_counts(spark, small_dir):
+    _, counts = made_up_counts(spark)
+    plain = fe.build_features(rs.densify_hourly(counts, ["location"], spine="own"), keys=["location"])
+    lagged = fe.build_features(
+        rs.densify_hourly(counts, ["location"], spine="own", lags=fe.DEFAULT_LAGS), keys=["location"], lagged=True
+    )
+    assert sorted(lagged.collect()) == sorted(plain.collect())
+    assert "Window" not in steps_over_hours(alerts.location_feature_matrix(spark, small_dir))

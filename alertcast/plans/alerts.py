@@ -101,7 +101,7 @@ def hourly_counts_by_level(spark: SparkSession, tables_dir: str) -> tuple[DataFr
     glob = rs.densify_hourly(rollup([]))
     regional = rs.densify_hourly(rollup(["region"]), ["region"], spine="full")
     by_location = rollup(["location"]).where(F.col("location").isNotNull())
-    local = rs.densify_hourly(by_location, ["location"], spine="own")
+    local = rs.densify_hourly(by_location, ["location"], spine="own", lags=fe.DEFAULT_LAGS)
     return glob, regional, local
 
 

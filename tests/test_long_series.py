@@ -5,7 +5,7 @@ import datetime as dt
 from alertcast.operators import features as fe
 from alertcast.operators import forecast as fc
 from alertcast.operators import resample as rs
-from alertcast.plans import alerts
+from alertcast.plans import alerts, monitoring
 
 START = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -55,3 +55,8 @@ def test_features_take_lags_from_the_counts(spark, small_dir):
     )
     assert sorted(lagged.collect()) == sorted(plain.collect())
     assert "Window" not in steps_over_hours(alerts.location_feature_matrix(spark, small_dir))
+
+
+def test_drift_means_take_community_lags_from_the_counts(spark, small_dir):
+    lines = [line for line in plan_lines(monitoring.current_feature_means(spark, small_dir)) if "Window" in line and "[location" in line]
+    assert lines and not any("lag(" in line for line in lines)

@@ -27,6 +27,17 @@ def steps_over_hours(df) -> str:
     return "\n".join(lines[: next(i for i, line in enumerate(lines) if "Generate explode" in line)])
 
 
+def test_gaps_are_filled_with_zeros_without_a_join(spark, small_dir):
+    hours, counts = made_up_counts(spark)
+    found = {(r.location, r.bucket): r.alert_count for r in rs.densify_hourly(counts, ["location"], spine="own").collect()}
+    naive = START.replace(tzinfo=None)
+    expected = {
+        (key, naive + dt.timedelta(hours=h)): made.get(h, 0) for key, made in hours.items() for h in range(min(made), max(made) + 1)
+    }
+    assert found == expected
+    assert "Join" not in "\n".join(plan_lines(alerts.location_hourly_counts(spark, small_dir)))
+
+
 def test_forecast_reads_a_series_once(spark, small_dir):
     _, counts = made_up_counts(spark)
     series = rs.densify_hourly(counts, ["location"], spine="own")

@@ -6,6 +6,7 @@ from alertcast.operators import registry as reg
 from alertcast.plans import alerts_sql as AS
 from alertcast.plans import monitoring as M
 from alertcast.plans import monitoring_sql as S
+from alertcast.workspace import checkpoint_root
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -71,3 +72,19 @@ def test_rollback_appends_and_unknown_version_fails(spark, small_dir, tmp_path):
     out = registry.rollback("gbt_global", oldest)
     assert out["current_version"] == oldest
     assert registry.current("gbt_global") == oldest
+
+
+def test_drift_check_computes_the_means_once(spark, small_dir, tmp_path, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(mean):
+        computed.add(1)
+        return mean
+
+    rows = [(f"series {k}", "alert_count", float(k)) for k in range(50)]
+    means = spark.createDataFrame(rows, "series string, feature string, mean double")
+    checkpoint_root(spark)
+    means = means.checkpoint().withColumn("mean", F.udf(counted, "double")("mean"))
+    monkeypatch.setattr(M, "current_feature_means", lambda *_: means)
+    assert M.drift_check_job(spark, small_dir, str(tmp_path)).count() == 50
+    assert computed.value == 50

@@ -26,11 +26,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertcast.llm.staging import summed
+from alertcast.llm.staging import BROADCAST_IDS, summed
 from alertcast.llm.words import word_chunks, word_hashes
 from alertcast.session import ship_package
 
-SHARE = 6000
+SHARE = 12000
 BUCKETS = 1 << 16
 OPENINGS = (3, 5)
 DIMENSIONS = 8
@@ -170,8 +170,10 @@ def _text_rows(words: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(packed, np.uint16).reshape(-1, 1 + len(OPENINGS)).astype(np.int32) for packed in words.to_pylist()]
 
 
-def _total(rows: DataFrame, measure: Callable[[Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]], np.ndarray]) -> np.ndarray:
-    """Sum over the partitions of what ``measure`` makes of a partition's texts, labels and languages."""
+def _total(
+    rows: DataFrame, measure: Callable[[Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]], np.ndarray], size: int, dtype: type = np.float64
+) -> np.ndarray:
+    """Sum over the partitions of the ``size`` numbers that ``measure`` makes of a partition's texts, labels and languages."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = (
@@ -181,7 +183,7 @@ def _total(rows: DataFrame, measure: Callable[[Iterator[tuple[list[np.ndarray],
         )
         yield pa.RecordBatch.from_arrays([pa.array([measure(groups).tobytes()], pa.binary())], ["total"])
 
-    return summed(rows.select("words", "label", "language").mapInArrow(run, "total binary"), np.float64)
+    return np.zeros(size, dtype) + summed(rows.select("words", "label", "language").mapInArrow(run, "total binary"), dtype)
 
 
 def trained_classifier(rows: DataFrame) -> TextClassifier:
@@ -196,7 +198,7 @@ def trained_classifier(rows: DataFrame) -> TextClassifier:
                 seen[label, BUCKETS] += 1
         return seen.ravel()
 
-    counts = _total(rows, presence).reshape(2, BUCKETS + 1)
+    counts = _total(rows, presence, 2 * (BUCKETS + 1)).reshape(2, BUCKETS + 1)
     model = TextClassifier(log_odds(counts[:, :BUCKETS], counts[:, BUCKETS]))
     for _ in range(EPOCHS):
         start = context.broadcast(model)
@@ -206,9 +208,9 @@ def trained_classifier(rows: DataFrame) -> TextClassifier:
             for texts, labels, _ in groups:
                 own.step(texts, labels)
                 n += len(texts)
-            return np.r_[own.packed().astype(float) * n, n]
+            return np.r_[own.packed() * np.float32(n), np.float32(n)]
 
-        total = _total(rows, epoch)
+        total = _total(rows, epoch, model.packed().size + 1, np.float32)
         if total[-1]:
             model.unpack(total[:-1] / total[-1])
         start.unpersist()
@@ -226,7 +228,7 @@ def language_thresholds(rows: DataFrame, model: TextClassifier) -> np.ndarray:
             np.add.at(counts, (languages, labels.astype(int), place), 1)
         return counts.ravel()
 
-    counts = np.zeros((len(FUNCTION_WORDS), 2, BINS)) + np.reshape(_total(rows, by_score), (len(FUNCTION_WORDS), 2, BINS))
+    counts = _total(rows, by_score, len(FUNCTION_WORDS) * 2 * BINS).reshape(len(FUNCTION_WORDS), 2, BINS)
     return np.array([best_threshold(own) for own in counts])
 
 
@@ -249,7 +251,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, share: int = SHARE) -> D
             )
 
     known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("label").cast("int"))
-    shares = max(1, round(known.count() / share))
+    n_known = known.count()
+    shares = max(1, round(n_known / share))
+    known = F.broadcast(known) if n_known <= BROADCAST_IDS else known
     # Dealt and ordered by hash, so that the outcome does not depend on how the tables are stored.
     rows = (
         docs.join(known, "doc_id").select(F.xxhash64("doc_id").alias("place"), "label", "text")

@@ -38,6 +38,12 @@ def test_gaps_are_filled_with_zeros_without_a_join(spark, small_dir):
     assert "Join" not in "\n".join(plan_lines(alerts.location_hourly_counts(spark, small_dir)))
 
 
+def test_lines_are_sorted_in_small_parts(spark, small_dir):
+    """Distinct lines need a sort; all lines of a table in one task would not fit in memory."""
+    lines = alerts.clean_events(spark, small_dir)
+    assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_forecast_reads_a_series_once(spark, small_dir):
     _, counts = made_up_counts(spark)
     series = rs.densify_hourly(counts, ["location"], spine="own")

@@ -17,7 +17,7 @@ from alertcast.operators import features as fe
 from alertcast.operators import forecast as fc
 from alertcast.operators import resample as rs
 from alertcast.tables import read_table
-from alertcast.workspace import checkpoint_root
+from alertcast.workspace import fresh_dir
 
 GLOBAL_SERIES = "__global__"
 SEASON = 24
@@ -83,17 +83,23 @@ def location_hourly_counts(spark: SparkSession, tables_dir: str, lags: Sequence[
     return rs.dense_hourly_counts(events, ["location"], spine="own", lags=lags)
 
 
+def stored_hourly_counts(spark: SparkSession, tables_dir: str, keys: Sequence[str]) -> DataFrame:
+    """Sparse hourly counts per ``keys``, written once to a new folder, so that
+    what is made of them does not clean the alert lines again."""
+    path = fresh_dir(spark, "hourly-counts")
+    rs.bucket_counts(clean_events(spark, tables_dir), keys).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def hourly_counts_by_level(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The global series, the regional panel (shared spine) and the community
     series (own spans, with lags), all rolled up from one count per (region, community, hour).
 
     The optimizer pushes different filters into each rollup, so their plans would
     not share the event scan; the fine counts, at most one row per event and
-    usually far fewer, are therefore checkpointed to the session's checkpoint
-    folder once and the rollups read them from there.
+    usually far fewer, are therefore stored once.
     """
-    checkpoint_root(spark)
-    fine = rs.bucket_counts(clean_events(spark, tables_dir), ["region", "location"]).checkpoint(eager=True)
+    fine = stored_hourly_counts(spark, tables_dir, ["region", "location"])
 
     def rollup(keys: list[str]) -> DataFrame:
         return fine.groupBy(*keys, "bucket").agg(F.sum("alert_count").alias("alert_count"))
@@ -182,13 +188,22 @@ def location_forecast_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def naive_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-hour-yesterday backtest of the global series."""
-    preds = fc.seasonal_naive_backtest(global_hourly_counts(spark, tables_dir), season=SEASON, test_size=TEST_SIZE)
+    return naive_errors(global_hourly_counts(spark, tables_dir))
+
+
+def naive_errors(series: DataFrame) -> DataFrame:
+    """Same-hour-yesterday backtest of a single series."""
+    preds = fc.seasonal_naive_backtest(series, season=SEASON, test_size=TEST_SIZE)
     return regression_metrics(preds.withColumn("model", F.lit("seasonal_naive")), ["model"])
 
 
 def naive_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-hour-yesterday backtest per region (regions with no events left out)."""
-    panel = regional_hourly_counts(spark, tables_dir)
+    return naive_errors_by_region(regional_hourly_counts(spark, tables_dir))
+
+
+def naive_errors_by_region(panel: DataFrame) -> DataFrame:
+    """The same for a regional panel."""
     # A window total shares the per-region partitioning of the backtest's windows,
     # so the filter costs no second pass over the panel.
     total = F.sum("alert_count").over(Window.partitionBy("region"))
@@ -207,13 +222,23 @@ def naive_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The global series and every regional series stacked under one ``series`` key."""
-    glob = global_hourly_counts(spark, tables_dir).select(F.lit(GLOBAL_SERIES).alias("series"), "bucket", "alert_count")
-    regional = regional_hourly_counts(spark, tables_dir).select(F.col("region").alias("series"), "bucket", "alert_count")
+    return stacked_series(global_hourly_counts(spark, tables_dir), regional_hourly_counts(spark, tables_dir))
+
+
+def stacked_series(glob: DataFrame, regional: DataFrame) -> DataFrame:
+    """The same for a given global series and regional panel."""
+    glob = glob.select(F.lit(GLOBAL_SERIES).alias("series"), "bucket", "alert_count")
+    regional = regional.select(F.col("region").alias("series"), "bucket", "alert_count")
     return glob.unionByName(regional)
 
 
 def ar1_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AR(1) backtest of the global and every regional series."""
-    preds = fc.ar1_backtest(series_panel(spark, tables_dir), ["series"], test_size=TEST_SIZE)
+    return ar1_errors(series_panel(spark, tables_dir))
+
+
+def ar1_errors(panel: DataFrame) -> DataFrame:
+    """The same for given series."""
+    preds = fc.ar1_backtest(panel, ["series"], test_size=TEST_SIZE)
     metrics = regression_metrics(preds, ["series"], extra=[F.first("phi").alias("phi")])
     return metrics.select("series", "phi", "n", "mae", "rmse", "mape")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from alertcast.functions.metrics import regression_metrics
 from alertcast.operators import features as fe
 from alertcast.operators import linear, models, seasonal_ar
+from alertcast.operators import resample as rs
 from alertcast.operators.boosting import depthwise_params, leafwise_params
 from alertcast.operators import arima as arima_fit
 from alertcast.operators.search import Settings, best_trial, search
@@ -97,33 +98,46 @@ def sarima_forecast_ahead(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def per_region_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal naive and a leaf-wise boosted model per region with events."""
-    naive = alerts.naive_by_region(spark, tables_dir).withColumn("model", F.lit("seasonal_naive"))
-    matrix = alerts.regional_feature_matrix(spark, tables_dir)
+    counts = alerts.stored_hourly_counts(spark, tables_dir, ["region"])
+    return region_model_errors(rs.densify_hourly(counts, ["region"]))
+
+
+def region_model_errors(panel: DataFrame) -> DataFrame:
+    """The same for a regional panel."""
+    naive = alerts.naive_errors_by_region(panel).withColumn("model", F.lit("seasonal_naive"))
+    matrix = fe.build_features(panel, keys=["region"])
     # Activity is judged on the whole panel (the matrix lacks the first 24 hours).
-    panel_active = (
-        alerts.regional_hourly_counts(spark, tables_dir).groupBy("region").agg(F.sum(TARGET).alias("_t")).where("_t > 0").select("region")
-    )
+    panel_active = panel.groupBy("region").agg(F.sum(TARGET).alias("_t")).where("_t > 0").select("region")
     boosted = gbt_min_leaf_predictions(matrix.join(panel_active, "region", "left_semi"), ["region"], min_rows=5)
     trees = _metrics(boosted, "gbt_min_leaf", ["region"])
     cols = ["region", "model", "n", "mae", "rmse", "mape"]
     return naive.select(*cols).unionByName(trees.select(*cols))
 
 
-def backtest_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def backtest_suite(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, series: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """All global forecasters and the per-region models in one tidy table; the
-    feature matrix is persisted once for every model; the report is written as JSON."""
+    feature matrix is persisted once for every model; the report is written as JSON.
+
+    ``series`` are the global series and the regional panel, if they have been counted already.
+    """
     out_dir = out_dir or fresh_dir(spark, "backtests")
-    matrix = alerts.global_feature_matrix(spark, tables_dir).persist()
+    if series is None:
+        by_region = alerts.stored_hourly_counts(spark, tables_dir, ["region"])
+        overall = by_region.groupBy("bucket").agg(F.sum(TARGET).alias(TARGET))
+        series = rs.densify_hourly(overall), rs.densify_hourly(by_region, ["region"])
+    counts, panel = series
+    matrix = fe.build_features(counts).persist()
     cols = ["scope", "series", "model", "n", "mae", "rmse", "mape"]
 
     def glob(df: DataFrame) -> DataFrame:
         return df.select(F.lit("global").alias("scope"), F.lit(alerts.GLOBAL_SERIES).alias("series"), "model", "n", "mae", "rmse", "mape")
 
-    ar1 = alerts.ar1_by_series(spark, tables_dir).where(F.col("series") == alerts.GLOBAL_SERIES).withColumn("model", F.lit("ar1"))
-    counts = alerts.global_hourly_counts(spark, tables_dir).withColumn("series", F.lit(alerts.GLOBAL_SERIES))
-    sarima_preds = seasonal_ar.backtest(counts, ["series"], TARGET, TEST_SIZE)
+    ar1 = alerts.ar1_errors(alerts.stacked_series(counts, panel)).where(F.col("series") == alerts.GLOBAL_SERIES).withColumn("model", F.lit("ar1"))
+    sarima_preds = seasonal_ar.backtest(counts.withColumn("series", F.lit(alerts.GLOBAL_SERIES)), ["series"], TARGET, TEST_SIZE)
     parts = [
-        glob(alerts.naive_global(spark, tables_dir)),
+        glob(alerts.naive_errors(counts)),
         glob(_metrics(linear_predictions(matrix), "linear")),
         glob(ar1),
         glob(_metrics(sarima_preds, "sarima")),
@@ -133,7 +147,7 @@ def backtest_suite(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)
-    regional = per_region_models(spark, tables_dir).select(
+    regional = region_model_errors(panel).select(
         F.lit("region").alias("scope"), F.col("region").alias("series"), "model", "n", "mae", "rmse", "mape"
     )
     table = table.unionByName(regional)

@@ -129,6 +129,8 @@ def reloaded_mae(spark: SparkSession, registry: reg.ModelRegistry, model_name: s
 def retrain_job(spark: SparkSession, tables_dir: str, tune: bool = False, out_dir: str | None = None) -> DataFrame:
     """Daily retrain. Returns one row per step with its status and a detail.
 
+    The alert lines are cleaned and counted once; every step reads these counts.
+
     Drift references and the monitoring history are those of the drift check and of
     the history job, unless ``out_dir`` asks for separate ones.
     """
@@ -140,16 +142,17 @@ def retrain_job(spark: SparkSession, tables_dir: str, tune: bool = False, out_di
     previous = registry.current(model_name)
     steps.append(("previous_version", "ok", previous or "none"))
 
-    matrix = alerts.global_feature_matrix(spark, tables_dir)
+    levels = alerts.hourly_counts_by_level(spark, tables_dir)
+    matrix = fe.build_features(levels[0])
     matrix.write.mode("overwrite").parquet(f"{out_dir}/feature_matrix")
     matrix = spark.read.parquet(f"{out_dir}/feature_matrix")
     steps.append(("prepare", "ok", f"{matrix.count()} feature rows"))
 
-    status = monitoring.drift_check_job(spark, tables_dir, drift_dir)
+    status = monitoring.drift_check_job(spark, tables_dir, drift_dir, levels)
     n_alerts = status.agg(F.coalesce(F.sum("n_alerts"), F.lit(0))).first()[0]
     steps.append(("drift_check", "ok", f"{status.count()} series, {n_alerts} alerts"))
 
-    backtests = forecasting.backtest_suite(spark, tables_dir)
+    backtests = forecasting.backtest_suite(spark, tables_dir, series=levels[:2])
     backtests.write.mode("overwrite").parquet(f"{out_dir}/backtests")
     n_models = backtests.where("scope = 'global'").count()
     steps.append(("backtest", "ok", f"{n_models} global models, {backtests.count() - n_models} regional results"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from alertcast.operators import forecast, ratelimit, resample
-from alertcast.plans import monitoring, retraining
+from alertcast.plans import alerts, monitoring, retraining
 from alertcast.tables import read_if_present
 
 START = dt.datetime(2024, 3, 1)
@@ -68,13 +68,16 @@ def test_rollback_is_what_current_versions_report(spark, small_dir, tmp_path):
         spark.conf.unset("alertcast.state.dir")
 
 
-def test_retrain_keeps_the_whole_backtest_table(spark, small_dir, tmp_path):
+def test_retrain_keeps_the_whole_backtest_table(spark, small_dir, tmp_path, monkeypatch):
+    cleaned, clean = [], alerts.clean_events
+    monkeypatch.setattr(alerts, "clean_events", lambda *tables: cleaned.append(tables) or clean(*tables))
     spark.conf.set("alertcast.state.dir", str(tmp_path / "state"))
     try:
         steps = {row.step: row.status for row in retraining.retrain_job(spark, small_dir, out_dir=str(tmp_path / "out")).collect()}
     finally:
         spark.conf.unset("alertcast.state.dir")
     assert steps["backtest"] == "ok"
+    assert len(cleaned) == 1, "the alert lines are cleaned once for all steps"
     found = {(row.scope, row.model) for row in spark.read.parquet(str(tmp_path / "out" / "backtests")).collect()}
     world = {"seasonal_naive", "linear", "ar1", "sarima", "gbt", "gbt_min_leaf"}
     assert found == {("global", model) for model in world} | {("region", "seasonal_naive"), ("region", "gbt_min_leaf")}

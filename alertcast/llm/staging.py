@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from alertcast.workspace import fresh_dir
 
 BROADCAST_IDS = 1_000_000
+FEW_ARRAYS = 8
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -35,6 +36,13 @@ def rows_with(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 
 
 def summed(parts: DataFrame, dtype: type) -> np.ndarray:
-    """Sum of equally long arrays packed in a binary column, added up in a tree of tasks; 0 without rows."""
-    arrays = parts.rdd.map(lambda row: np.frombuffer(row[0], dtype))
+    """Sum of equally long arrays packed in a binary column; 0 without rows.
+
+    Each task makes and adds up the arrays of several partitions, so that what is sent
+    follows the cores and not the number of partitions. A few sums are added on the driver, more in a tree of tasks.
+    """
+    tasks = max(parts.sparkSession.sparkContext.defaultParallelism, FEW_ARRAYS)
+    arrays = parts.coalesce(tasks).rdd.map(lambda row: np.frombuffer(row[0], dtype))
+    if arrays.getNumPartitions() <= FEW_ARRAYS:
+        return arrays.fold(0, operator.add)
     return arrays.treeAggregate(0, operator.add, operator.add, depth=3)

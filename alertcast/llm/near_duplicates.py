@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from alertcast.llm.components import connected_components
 from alertcast.llm.staging import rows_with, staged, summed
-from alertcast.llm.words import sequence_hashes, word_chunks
+from alertcast.llm.words import sequence_hashes, slices, word_chunks
 from alertcast.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -81,7 +81,7 @@ def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, digests, sketches = [], [], []
             for shingles in shingle_sets(batch.column(1), width):
                 sizes.append(len(shingles))
@@ -110,7 +110,7 @@ def _prefixes(width: int, percent: int, frequencies) -> Callable[[Iterator[pa.Re
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequencies.value
         parts = np.maximum(table - 4 * int(table.mean() + 1), 0) // GROUP_ROWS + 1
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             keys, splits, docs, sizes, places = [], [], [], [], []
             for doc_id, shingles in zip(ids, shingle_sets(batch.column(1), width), strict=True):
@@ -172,7 +172,7 @@ def verified_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
     """The pairs whose whole shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
             for x, y in zip(shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width), strict=True):
                 both = len(np.intersect1d(x, y, assume_unique=True))

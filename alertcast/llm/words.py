@@ -118,6 +118,13 @@ def word_chunks(column: pa.Array, fold_case: bool = False) -> Iterator[WordChunk
         row = end
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for steps that make much more of a row than it holds."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def word_hashes(text: str) -> np.ndarray:
     """Hashes of the words of one short text, with A-Z read as a-z."""
     return np.concatenate([chunk.hashes for chunk in word_chunks(pa.array([text]), fold_case=True)])

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertcast.llm.staging import staged
+from alertcast.llm.staging import rows_with, staged
 from alertcast.llm.words import WordChunk, sequence_hashes, word_chunks
 from alertcast.session import ship_package
 
@@ -127,8 +127,10 @@ def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS, seed: int = SEED
     wanted = staged(
         anchors.join(shared, "anchor").groupBy("content").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors"
     )
+    # Most texts share no anchor; they are left out before the texts are shuffled.
+    sharing = rows_with(keyed.select("content", "text"), wanted.select("content"), "content")
     extended = staged(
-        keyed.join(wanted, "content").select("content", "text", "anchors")
+        sharing.join(wanted, "content").select("content", "text", "anchors")
         .mapInArrow(_extend(width, seed), "content long, start int, windows array<long>")
         .withColumn("run", F.xxhash64("windows")),
         "extended-anchors",

@@ -13,7 +13,9 @@ sets. Documents with equal sets are one node. Under each key the others are firs
 compared with a pivot, three times with different ones and only while they are in
 different groups. What this leaves apart is then compared with all others under the
 key, so every link between groups is found and groups of copies never expand into
-all pairs.
+all pairs. Texts made from one original by many changes would still all meet; the
+shingles that a set shares with no other bound what it can have in common with any,
+and leave out the pairs that cannot be similar enough.
 
 Rows: a null text or one without words has an empty set and no links; rows
 without a doc_id are returned without links; rows that share a doc_id are one
@@ -32,8 +34,8 @@ from pyspark.sql import functions as F
 
 from alertcast.llm.components import connected_components
 from alertcast.llm.near_duplicates import SHINGLE_WORDS, shingle_sets, verified_links
-from alertcast.llm.staging import staged
-from alertcast.llm.words import mix
+from alertcast.llm.staging import rows_with, staged
+from alertcast.llm.words import mix, slices
 from alertcast.session import ship_package
 
 PERCENT = 85
@@ -117,6 +119,26 @@ def _close_and_first_met() -> Column:
     return first_met & (sum(errors[1:], errors[0]) <= MAX_DISTANCE)
 
 
+def _list_shingles(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(doc, shingle) for every shingle of each document."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = list(shingle_sets(batch.column(1), width))
+            docs = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.concatenate(sets).view(np.int64))], ["doc", "shingle"])
+
+    return shingles
+
+
+def _shared_sizes(ids: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(doc, n_shared): how many shingles each of the documents ``ids`` (doc_id) has that another of them has too."""
+    texts = rows_with(docs.select("doc_id", "text"), ids, "doc_id")
+    listed = staged(texts.mapInArrow(_list_shingles(width), "doc long, shingle long"), "shingles")
+    shared = listed.groupBy("shingle").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return listed.join(shared, "shingle").groupBy("doc").agg(F.count("*").alias("n_shared"))
+
+
 def _placed(met: DataFrame, roots: DataFrame, order: int) -> DataFrame:
     """(key, doc, root, pivot, pivot_root): every document under a key with the key's pivot, and the group of both.
 
@@ -144,7 +166,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     )
     classes = staged(
         described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "signature")).alias("x")).select("set_id", F.col("x.doc_id").alias("class_id"), "x.signature"),
+        .agg(F.min(F.struct("doc_id", "signature", "n_shingles")).alias("x"))
+        .select("set_id", F.col("x.doc_id").alias("class_id"), "x.signature", F.col("x.n_shingles").alias("n")),
         "signature-classes",
     )
 
@@ -164,14 +187,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
 
     placed = staged(_placed(met, roots, PIVOT_ROUNDS - 1), "placed-documents")
     some_apart = placed.where("root <> pivot_root").select("key").distinct()
+    placed = staged(placed.join(some_apart, "key", "left_semi"), "documents-to-compare")
+    shared = _shared_sizes(placed.select(F.col("doc").alias("doc_id")).distinct(), known, width)
+    able = classes.select(F.col("class_id").alias("doc"), "signature", "n").join(shared, "doc").where(F.col("n_shared") * 100 >= F.col("n") * percent)
     placed = staged(
-        placed.join(some_apart, "key", "left_semi").join(classes.select(F.col("class_id").alias("doc"), "signature"), "doc")
-        .select("key", "doc", "root", (F.col("root") != F.col("pivot_root")).alias("apart"), "signature"),
-        "documents-to-compare",
+        placed.join(able, "doc")
+        .select("key", "doc", "root", (F.col("root") != F.col("pivot_root")).alias("apart"), "signature", "n", "n_shared"),
+        "documents-that-may-agree",
     )
-    apart = placed.where("apart").select("key", F.col("doc").alias("b"), F.col("root").alias("root_b"), F.col("signature").alias("signature_b"))
+    apart = placed.where("apart").drop("apart").withColumnsRenamed({"doc": "b"} | {name: f"{name}_b" for name in ("root", "signature", "n", "n_shared")})
+    enough = F.least("n_shared", "n_shared_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
     across = (
-        placed.join(apart, "key").where("root <> root_b AND (NOT apart OR doc < b)").where(_close_and_first_met())
+        placed.join(apart, "key").where("root <> root_b AND (NOT apart OR doc < b)").where(enough & _close_and_first_met())
         .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))
     )
     crossing = verified_links(across.join(tested, ["a", "b"], "left_anti"), known, width, percent)

@@ -168,3 +168,26 @@ def test_empty_tables(spark, tokenizer_paths):
     assert minhash_groups.near_duplicate_groups(docs).count() == 0
     assert token_alignment.alignment_report(docs, *tokenizer_paths).count() == 0
     assert hard_negatives.hard_negatives(spark.createDataFrame([], VECTORS)).count() == 0
+
+
+def test_much_changed_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    """Invented words: 80 copies of one text, each changed too much to be linked to any other."""
+    pick = random.Random(8)
+    base = [f"w{pick.randrange(3000)}" for _ in range(300)]
+    texts = []
+    for k in range(80):
+        changed = list(base)
+        for at in range(k % 50, 300, 50):
+            changed[at] = f"new{k}"
+        texts.append(" ".join(changed))
+    compared = []
+
+    def count_pairs(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    verified = minhash_groups.verified_links
+    monkeypatch.setattr(minhash_groups, "verified_links", count_pairs)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.doc_id == r.component_id for r in minhash_groups.near_duplicate_groups(rows).collect())
+    assert compared[-1] == 0, "pairs left after the comparisons with pivots"

@@ -13,9 +13,9 @@ sets. Documents with equal sets are one node. Under each key the others are firs
 compared with a pivot, three times with different ones and only while they are in
 different groups. What this leaves apart is then compared with all others under the
 key, so every link between groups is found and groups of copies never expand into
-all pairs. Texts made from one original by many changes would still all meet; the
-shingles that a set shares with no other bound what it can have in common with any,
-and leave out the pairs that cannot be similar enough.
+all pairs. Texts made from one original by many changes would still all meet; two
+bounds leave out the pairs that cannot be similar enough: the shingles that a set
+shares with no other, and the hash ranges in which two sets surely differ.
 
 Rows: a null text or one without words has an empty set and no links; rows
 without a doc_id are returned without links; rows that share a doc_id are one
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertcast.llm.components import connected_components
-from alertcast.llm.near_duplicates import SHINGLE_WORDS, shingle_sets, verified_links
+from alertcast.llm.near_duplicates import SHINGLE_WORDS, parity_sketch, shingle_sets, sketches_may_agree, verified_links
 from alertcast.llm.staging import rows_with, staged
 from alertcast.llm.words import mix, slices
 from alertcast.session import ship_package
@@ -60,7 +60,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Set size, a 128-bit digest of the set and the signature of each document."""
+    """Set size, a 128-bit digest of the set, the signature and the sketch of each document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -72,8 +72,9 @@ def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.array([next(made) if len(s) else None for s in sets], pa.list_(pa.int16()))],
-                    ["doc_id", "n_shingles", "set_id", "signature"],
+                     pa.array([next(made) if len(s) else None for s in sets], pa.list_(pa.int16())),
+                     pa.array([parity_sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_id", "signature", "sketch"],
                 )
 
     return describe
@@ -94,13 +95,19 @@ def _list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(docs)], ["key", "doc"])
 
 
-def _close_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs whose signatures differ in no more symbols than the index is made for."""
-    side = classes.select("class_id", "signature")
-    differing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x != y), lambda differs: differs))
+def _differing(first: int | Column = 1, symbols: int = SYMBOLS) -> Column:
+    """In how many of ``symbols`` symbols, from the ``first`` on, signature_a and signature_b differ."""
+    x, y = (F.slice(name, first, symbols) for name in ("signature_a", "signature_b"))
+    return F.size(F.filter(F.zip_with(x, y, lambda p, q: p != q), lambda differs: differs))
+
+
+def _close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose signatures differ in no more symbols than the index is made for, and whose sets may agree."""
+    side = classes.select("class_id", "signature", "n", "sketch")
     return (
-        pairs.join(side.toDF("b", "signature_b"), "b").join(side.toDF("a", "signature_a"), "a")
-        .where(differing <= MAX_DISTANCE).select("a", "b").distinct()
+        pairs.join(side.toDF("b", "signature_b", "n_b", "sketch_b"), "b").join(side.toDF("a", "signature_a", "n_a", "sketch_a"), "a")
+        .where(sketches_may_agree(percent, "n_a", "sketch_a", "n_b", "sketch_b")).where(_differing() <= MAX_DISTANCE)
+        .select("a", "b").distinct()
     )
 
 
@@ -110,13 +117,13 @@ def _close_and_first_met() -> Column:
     As a condition of the join under keys, it makes each such pair once.
     """
     left_out = F.col("key").bitwiseAND((1 << int(LEFT_OUT_BITS)) - 1).cast("int")
-    differs = [(F.get("signature", F.lit(i)) != F.get("signature_b", F.lit(i))).cast("int") for i in range(SYMBOLS)]
-    errors = [sum(differs[first + 1 : first + CHUNK_SYMBOLS], differs[first]) for first in range(0, SYMBOLS, CHUNK_SYMBOLS)]
+    agreeing = F.filter(
+        F.array(*[F.lit(first) for first in range(0, SYMBOLS, CHUNK_SYMBOLS)]),
+        lambda first: _differing(first + 1, CHUNK_SYMBOLS) <= CHUNK_ERRORS,
+    )
     # An equal chunk gives a common key for each of its symbols, the first of which counts.
-    first_met = (left_out % CHUNK_SYMBOLS == 0) | (F.get("signature", left_out) != F.get("signature_b", left_out))
-    for chunk, wrong in enumerate(errors[:-1]):
-        first_met &= (left_out < (chunk + 1) * CHUNK_SYMBOLS) | (wrong > CHUNK_ERRORS)
-    return first_met & (sum(errors[1:], errors[0]) <= MAX_DISTANCE)
+    first_of_chunk = (left_out % CHUNK_SYMBOLS == 0) | (F.get("signature_a", left_out) != F.get("signature_b", left_out))
+    return first_of_chunk & (F.get(agreeing, F.lit(0)) == left_out - left_out % CHUNK_SYMBOLS) & (_differing() <= MAX_DISTANCE)
 
 
 def _list_shingles(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -162,12 +169,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where("doc_id IS NOT NULL")
     described = staged(
-        docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id binary, signature array<short>"), "signatures"
+        docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id binary, signature array<short>, sketch array<long>"), "signatures"
     )
     classes = staged(
         described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "signature", "n_shingles")).alias("x"))
-        .select("set_id", F.col("x.doc_id").alias("class_id"), "x.signature", F.col("x.n_shingles").alias("n")),
+        .agg(F.min(F.struct("doc_id", "signature", "n_shingles", "sketch")).alias("x"))
+        .select("set_id", F.col("x.doc_id").alias("class_id"), "x.signature", F.col("x.n_shingles").alias("n"), "x.sketch"),
         "signature-classes",
     )
 
@@ -180,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
         with_pivot = _placed(met, roots, order).where("root <> pivot_root").select(
             F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")
         ).distinct()
-        close = staged(_close_pairs(with_pivot.join(tested, ["a", "b"], "left_anti"), classes), "pivot-pairs")
+        close = staged(_close_pairs(with_pivot.join(tested, ["a", "b"], "left_anti"), classes, percent), "pivot-pairs")
         links = links.unionByName(staged(verified_links(close, known, width, percent), "pivot-links"))
         tested = tested.unionByName(close)
         roots = staged(connected_components(links), "pivot-groups")
@@ -189,14 +196,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     some_apart = placed.where("root <> pivot_root").select("key").distinct()
     placed = staged(placed.join(some_apart, "key", "left_semi"), "documents-to-compare")
     shared = _shared_sizes(placed.select(F.col("doc").alias("doc_id")).distinct(), known, width)
-    able = classes.select(F.col("class_id").alias("doc"), "signature", "n").join(shared, "doc").where(F.col("n_shared") * 100 >= F.col("n") * percent)
+    able = classes.select(F.col("class_id").alias("doc"), "signature", "n", "sketch").join(shared, "doc").where(F.col("n_shared") * 100 >= F.col("n") * percent)
     placed = staged(
         placed.join(able, "doc")
-        .select("key", "doc", "root", (F.col("root") != F.col("pivot_root")).alias("apart"), "signature", "n", "n_shared"),
+        .select("key", "doc", "root", (F.col("root") != F.col("pivot_root")).alias("apart"), F.col("signature").alias("signature_a"), "n", "sketch", "n_shared"),
         "documents-that-may-agree",
     )
-    apart = placed.where("apart").drop("apart").withColumnsRenamed({"doc": "b"} | {name: f"{name}_b" for name in ("root", "signature", "n", "n_shared")})
+    renamed = {"doc": "b", "signature_a": "signature_b"} | {name: f"{name}_b" for name in ("root", "n", "sketch", "n_shared")}
+    apart = placed.where("apart").drop("apart").withColumnsRenamed(renamed)
     enough = F.least("n_shared", "n_shared_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
+    enough &= sketches_may_agree(percent, "n", "sketch", "n_b", "sketch_b")
     across = (
         placed.join(apart, "key").where("root <> root_b AND (NOT apart OR doc < b)").where(enough & _close_and_first_met())
         .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))

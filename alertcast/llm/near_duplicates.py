@@ -74,11 +74,25 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     return np.zeros(1 << ORDER_BITS, np.int64) + summed(docs.select("text").mapInArrow(count, "counts binary"), np.int64)
 
 
-def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per document: set size, a 128-bit digest of the set, and a sketch of one bit per hash range.
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hash range: whether it holds an odd number of the shingles."""
+    ranges = (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(ranges, minlength=1 << SKETCH_BITS) & 1).view(np.int64)
+
 
-    The bit says whether the range holds an odd number of the document's shingles.
+def sketches_may_agree(percent: int, n: str, sketch: str, other_n: str, other_sketch: str) -> Column:
+    """Whether two sets may be similar enough by their sketches.
+
+    Each hash range that holds an odd number in one set and an even number in the
+    other has at least one shingle that only one of them has.
     """
+    words = [F.bit_count(F.get(sketch, F.lit(i)).bitwiseXOR(F.get(other_sketch, F.lit(i)))) for i in range((1 << SKETCH_BITS) // 64)]
+    total = F.col(n) + F.col(other_n)
+    return (total - sum(words[1:], words[0])) * (100 + percent) >= total * (2 * percent)
+
+
+def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per document: set size, a 128-bit digest of the set, and its sketch."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -86,8 +100,7 @@ def _describe(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for shingles in shingle_sets(batch.column(1), width):
                 sizes.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                ranges = (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-                sketches.append(np.packbits(np.bincount(ranges, minlength=1 << SKETCH_BITS) & 1).view(np.int64))
+                sketches.append(parity_sketch(shingles))
             flat = pa.array(np.concatenate(sketches) if sketches else np.empty(0, np.int64))
             edges = pa.array(np.arange(len(sketches) + 1, dtype=np.int32) * ((1 << SKETCH_BITS) // 64))
             yield pa.RecordBatch.from_arrays(
@@ -149,21 +162,13 @@ def _may_agree(percent: int, n: str, pos: str, other_n: str, other_pos: str) ->
 
 
 def _suffix_filter(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose sets differ in too many shingles wherever these stand.
-
-    Each hash range that holds an odd number in one set and an even number in the
-    other has at least one shingle that only one of them has.
-    """
+    """Drop pairs whose sets differ in too many shingles wherever these stand."""
     side = described.select("doc_id", "n_shingles", "sketch")
     left = side.toDF("a", "n_a", "sketch_a")
     right = side.toDF("b", "n_b", "sketch_b")
-    differing = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
-    )
-    total = F.col("n_a") + F.col("n_b")
     return (
         pairs.join(left, "a").join(right, "b")
-        .where((total - differing) * (100 + percent) >= total * (2 * percent))
+        .where(sketches_may_agree(percent, "n_a", "sketch_a", "n_b", "sketch_b"))
         .select("a", "b").distinct()
     )
 

@@ -191,3 +191,21 @@ def test_much_changed_copies_are_not_compared_with_each_other(spark, monkeypatch
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert all(r.doc_id == r.component_id for r in minhash_groups.near_duplicate_groups(rows).collect())
     assert compared[-1] == 0, "pairs left after the comparisons with pivots"
+
+
+def test_changes_shared_by_two_copies_do_not_make_all_copies_compared(spark, monkeypatch):
+    """Invented words: 40 much changed copies of one text, each with a close copy of its own."""
+    pick = random.Random(9)
+    base = [f"w{pick.randrange(3000)}" for _ in range(300)]
+    texts = []
+    for k in range(40):
+        changed = list(base)
+        for at in range(k, 300, 50):
+            changed[at] = f"new{k}"
+        texts += [" ".join(changed), " ".join([*changed, f"more{k}"])]
+    compared, verified = [], minhash_groups.verified_links
+    monkeypatch.setattr(minhash_groups, "verified_links", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in minhash_groups.near_duplicate_groups(rows).collect()}
+    assert found == {k: k - k % 2 for k in range(len(texts))}
+    assert compared[-1] < len(texts), "pairs left after the comparisons with pivots"

@@ -20,6 +20,7 @@ further columns are ignored.
 from __future__ import annotations
 
 import hashlib
+import operator
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,13 +30,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from alertcast.llm.components import connected_components
-from alertcast.llm.staging import rows_with, staged, summed
+from alertcast.llm.staging import rows_with, staged
 from alertcast.llm.words import sequence_hashes, slices, word_chunks
 from alertcast.session import ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 ORDER_BITS = 20
+TABLE_SLICES = 16
 SKETCH_BITS = 10
 GROUP_ROWS = 100_000
 
@@ -58,9 +60,9 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """How many shingles of all documents fall into each of 2**20 hash buckets.
 
-    The table has a fixed size whatever the corpus, is summed in a tree of tasks
-    and defines the order of shingles: any fixed order finds all links, and this
-    one puts frequent shingles last.
+    The table has a fixed size whatever the corpus and defines the order of shingles: any
+    fixed order finds all links, and this one puts frequent shingles last. Tasks sum it in
+    slices, so that the driver gets one table and not one from every task.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +73,12 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
                 total += np.bincount(_bucket(sequence_hashes(chunk.hashes, width)), minlength=len(total))
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
 
-    return np.zeros(1 << ORDER_BITS, np.int64) + summed(docs.select("text").mapInArrow(count, "counts binary"), np.int64)
+    tables = docs.select("text").mapInArrow(count, "counts binary").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    cut = tables.rdd.flatMap(lambda row: enumerate(np.split(np.frombuffer(row[0], np.int64), TABLE_SLICES)))
+    total = np.zeros((TABLE_SLICES, (1 << ORDER_BITS) // TABLE_SLICES), np.int64)
+    for k, counts in cut.reduceByKey(operator.add, TABLE_SLICES).collect():
+        total[k] = counts
+    return total.ravel()
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:

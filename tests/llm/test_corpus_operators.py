@@ -85,6 +85,18 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert {r.doc_id for r in kept.collect()} == set(root.values())
 
 
+def test_the_driver_gets_one_table_of_shingle_frequencies(spark):
+    rows = spark.createDataFrame([(f"a{k} b c d e f",) for k in range(32)], "text string").repartition(8)
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "12m")
+    try:
+        found = near_duplicates.shingle_frequencies(rows, 5)
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    assert found.nbytes == 8 << near_duplicates.ORDER_BITS and found.max() == 32 and found.sum() >= 64
+
+
 def test_near_duplicates_of_a_very_frequent_sentence(spark, monkeypatch):
     """Made-up texts: the sentence is frequent enough to be split, and only two texts consist of it."""
     monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 10)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertcast.llm.staging import rows_with, staged
-from alertcast.llm.words import WordChunk, sequence_hashes, word_chunks
+from alertcast.llm.words import WordChunk, sequence_hashes, slices, word_chunks
 from alertcast.session import ship_package
 
 WINDOW_WORDS = 35
@@ -45,7 +45,7 @@ def _anchors(chunk: WordChunk, width: int, seed: int) -> Iterator[tuple[int, int
 
 def _list_anchors(width: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             content = batch.column(0).to_numpy()
             for chunk in word_chunks(batch.column(1)):
                 keys, texts = [], []
@@ -62,7 +62,7 @@ def _extend(width: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     """(content, start, windows): the windows around each shared anchor of a text, as hashes."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             content, shared = batch.column(0), batch.column(2)
             for chunk in word_chunks(batch.column(1)):
                 windows = sequence_hashes(chunk.hashes, width).view(np.int64)
@@ -90,7 +90,7 @@ def _cut(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     """Remove the words covered by the listed windows from each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             n_words, n_removed, kept_text = [], [], []
             for chunk in word_chunks(batch.column(0).field("text")):
                 raw = chunk.data.tobytes()

@@ -8,6 +8,7 @@ import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from alertcast.llm import (
@@ -124,6 +125,16 @@ def test_differencing_keeps_groups_and_balances(docs, rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_repeats_are_cut_in_small_batches():
+    texts = pa.array([f"a b  c{k}" for k in range(1200)])
+    starts = pa.array([[1] if k == 700 else None for k in range(1200)], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.StructArray.from_arrays([texts], ["text"]), starts], ["row", "starts"])
+    made = list(repeats._cut(2)(iter([batch])))
+    assert max(part.num_rows for part in made) <= 500
+    kept = pa.Table.from_batches(made)["kept_text"].to_pylist()
+    assert kept == ["a" if k == 700 else f"a b c{k}" for k in range(1200)]
+
+
 def test_repeats_equal_direct_window_counts(docs, rows):
     split = {k: WORD.findall(text or "") for k, text, *_ in rows}
     times = Counter(tuple(w[i : i + 35]) for w in split.values() for i in range(len(w) - 34))

@@ -90,33 +90,27 @@ def assign_bursts(keyed: DataFrame, window_seconds: int = 60, chunk_seconds: int
     A request opens a burst when the client's previous request is at least one
     window earlier (or absent). Previous requests are found within (client,
     chunk) windows; the first request of a chunk looks at the last request of
-    the client's previous non-empty chunk through a small per-chunk table.
+    the client's previous non-empty chunk through one small per-chunk table.
     """
     w_us = window_seconds * 1_000_000
     c_us = chunk_seconds * 1_000_000
     df = keyed.withColumn("_us", F.unix_micros("ts")).withColumn("_chunk", F.floor(F.col("_us") / c_us))
     within = Window.partitionBy("client_key", "_chunk").orderBy("_us", "request_id")
-    df = df.withColumn("_prev", F.lag("_us").over(within))
-    chunks = df.groupBy("client_key", "_chunk").agg(F.max("_us").alias("_last"))
-    by_chunk = Window.partitionBy("client_key").orderBy("_chunk")
-    chunks = chunks.withColumn("_carry", F.lag("_last").over(by_chunk))
-    df = df.join(chunks.select("client_key", "_chunk", "_carry"), ["client_key", "_chunk"])
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    df = df.withColumn("_opens", prev.isNull() | (F.col("_us") - prev >= w_us))
-    # Latest burst opening at or before each request: first inside the chunk ...
-    df = df.withColumn(
-        "_start_in_chunk",
-        F.max(F.when(F.col("_opens"), F.col("_us"))).over(within.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    # ... else carried over from earlier chunks (running max over the per-chunk table).
-    opens = df.groupBy("client_key", "_chunk").agg(F.max(F.when(F.col("_opens"), F.col("_us"))).alias("_open_max"))
-    opens = opens.withColumn(
-        "_open_before", F.max("_open_max").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    df = df.join(opens.select("client_key", "_chunk", "_open_before"), ["client_key", "_chunk"])
-    return df.withColumn("burst_start", F.coalesce(F.col("_start_in_chunk"), F.col("_open_before"))).drop(
-        "_chunk", "_prev", "_carry", "_opens", "_start_in_chunk", "_open_before"
+    # Latest burst opened at or before each request by a gap inside its chunk.
+    df = df.withColumn("_opened", F.when(F.col("_us") - F.lag("_us").over(within) >= w_us, F.col("_us")))
+    df = df.withColumn("_opened", F.max("_opened").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    # Requests before the first such gap belong to the burst that the chunk's first request opens or continues.
+    chunks = df.groupBy("client_key", "_chunk").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_opened").alias("_opened_last")
     )
+    by_chunk = Window.partitionBy("client_key").orderBy("_chunk")
+    gap = F.col("_first") - F.lag("_last").over(by_chunk)
+    chunks = chunks.withColumn("_entry", F.when(gap.isNull() | (gap >= w_us), F.col("_first")))
+    chunks = chunks.withColumn("_open_max", F.coalesce("_opened_last", "_entry"))
+    before = F.max("_open_max").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    chunks = chunks.select("client_key", "_chunk", F.coalesce("_entry", before).alias("_entry"))
+    df = df.join(chunks, ["client_key", "_chunk"])
+    return df.withColumn("burst_start", F.coalesce("_opened", "_entry")).drop("_chunk", "_opened", "_entry")
 
 
 def _decided(ordered: DataFrame, limit: int, window_seconds: int) -> DataFrame:

@@ -45,3 +45,13 @@ def test_late_requests_change_later_decisions_and_old_days_are_not_read(spark, t
     found = jobs._current_decisions(spark, sink, int(START.timestamp()) // DAY + 4).select(expected.columns)
     assert sorted(found.collect()) == sorted(expected.collect())
     assert {r.request_id for r in found.where("NOT allowed").collect()} >= {13, 14}
+
+
+def test_bursts_read_the_requests_twice(spark, tmp_path):
+    request_rows(spark, [(i, 50 * i) for i in range(200)] + [(300, 20_000)]).write.parquet(str(tmp_path / "log"))
+    keyed = spark.read.parquet(str(tmp_path / "log")).select("request_id", "ts", F.col("remote_host").alias("client_key"))
+    bursts = ratelimit.assign_bursts(keyed)
+    assert bursts._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 2
+    first = int(START.timestamp()) * 1_000_000
+    found = {r.request_id: r.burst_start - first for r in bursts.collect()}
+    assert found == {i: 0 for i in range(200)} | {300: 20_000_000_000}

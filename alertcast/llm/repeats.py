@@ -8,12 +8,14 @@ more than once. There each anchor is extended over every window it stands for,
 to the left and to the right, and windows found twice are repeats; overlapping
 ones join to maximal repeats.
 
-Copies extend to equal window lists, which are counted together before they are
-spread, so a group of copies costs one list and not all pairs.
+Copies of a text are extended once. Passages that stand in several texts extend to
+equal window lists, which are counted together before they are spread, so a group
+of copies costs one list and not all pairs. Texts that share no anchor stay where
+they were read: only the others are shuffled, to be extended and to be cut.
 
 Rows: null texts and texts shorter than a window lose nothing; results depend on
 the text alone, so repeated rows and repeated or null doc_ids get equal results;
-further columns are ignored.
+further columns are ignored. The rows are read several times, so they must come out the same each time.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertcast.llm.staging import rows_with, staged
+from alertcast.llm.staging import split_by_keys, staged
 from alertcast.llm.words import WordChunk, sequence_hashes, slices, word_chunks
 from alertcast.session import ship_package
 
@@ -59,28 +61,28 @@ def _list_anchors(width: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]],
 
 
 def _extend(width: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(content, start, windows): the windows around each shared anchor of a text, as hashes."""
+    """(content, copies, start, windows): the windows around each shared anchor of a text, as hashes."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            content, shared = batch.column(0), batch.column(2)
+            content, shared, copies = batch.column(0), batch.column(2), batch.column(3)
             for chunk in word_chunks(batch.column(1)):
                 windows = sequence_hashes(chunk.hashes, width).view(np.int64)
-                texts, starts, lengths, runs = [], [], [], []
+                rows, starts, lengths, runs = [], [], [], []
                 for row, first, own, anchor in _anchors(chunk, width, seed):
                     edges = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1], True])
                     here = shared[row].values.to_numpy().view(np.uint64)
                     for k in np.flatnonzero(np.isin(own[anchor[edges[:-1]]], here)):
-                        texts.append(content[row].as_py())
+                        rows.append(row)
                         starts.append(edges[k])
                         lengths.append(edges[k + 1] - edges[k])
                         runs.append(windows[first + edges[k] : first + edges[k + 1]])
-                if texts:
+                if rows:
                     bounds = np.r_[0, np.cumsum(lengths)].astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(texts, pa.int64()), pa.array(np.array(starts, np.int32)),
+                        [content.take(pa.array(rows)), copies.take(pa.array(rows)), pa.array(np.array(starts, np.int32)),
                          pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(runs)))],
-                        ["content", "start", "windows"],
+                        ["content", "copies", "start", "windows"],
                     )
 
     return extend
@@ -127,24 +129,26 @@ def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS, seed: int = SEED
     wanted = staged(
         anchors.join(shared, "anchor").groupBy("content").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors"
     )
-    # Most texts share no anchor; they are left out before the texts are shuffled.
-    sharing = rows_with(keyed.select("content", "text"), wanted.select("content"), "content")
+    sharing, others = split_by_keys(keyed, wanted.select("content"), "content")
     extended = staged(
-        sharing.join(wanted, "content").select("content", "text", "anchors")
-        .mapInArrow(_extend(width, seed), "content long, start int, windows array<long>")
+        sharing.groupBy("content").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+        .join(wanted, "content").select("content", "text", "anchors", "copies")
+        .mapInArrow(_extend(width, seed), "content long, copies long, start int, windows array<long>")
         .withColumn("run", F.xxhash64("windows")),
         "extended-anchors",
     )
-    runs = extended.groupBy("run").agg(F.count("*").alias("times"), F.first("windows").alias("windows"))
+    runs = extended.groupBy("run").agg(F.sum("copies").alias("times"), F.first("windows").alias("windows"))
     spread = runs.select("run", "times", F.posexplode("windows").alias("shift", "window"))
-    repeated = spread.groupBy("window").agg(F.sum("times").alias("times")).where("times > 1").select("window")
-    shifts = spread.join(repeated, "window").groupBy("run").agg(F.collect_list("shift").alias("shifts"))
+    repeated = spread.withColumn("times", F.sum("times").over(Window.partitionBy("window"))).where("times > 1")
+    shifts = repeated.groupBy("run").agg(F.collect_list("shift").alias("shifts"))
     covered = (
-        extended.select("run", "content", "start").distinct().join(shifts, "run")
+        extended.select("run", "content", "start").join(shifts, "run")
         .select("content", F.transform("shifts", lambda shift: shift + F.col("start")).alias("starts"))
         .groupBy("content").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     )
+    found = sharing.join(covered, "content", "left").select("row", "starts")
+    untouched = others.select("row", F.lit(None).cast("array<int>").alias("starts"))
     kind = keyed.schema["row"].dataType.simpleString()
-    return keyed.join(covered, "content", "left").select("row", "starts").mapInArrow(
+    return found.union(untouched).mapInArrow(
         _cut(width), f"row {kind}, n_words long, n_removed long, kept_text string"
     )

@@ -24,6 +24,7 @@ from alertcast.llm import (
 )
 from alertcast.llm.bpe_codec import BytePairTokenizer
 from alertcast.llm.components import connected_components
+from alertcast.llm.staging import split_by_keys
 
 SCHEMA = "doc_id long, text string, source string, content string, words int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -147,6 +148,29 @@ def test_repeats_equal_direct_window_counts(docs, rows):
     assert sum(n for _, n, _ in found.values()) > 45 * 5
 
 
+def test_texts_without_shared_passages_are_not_shuffled(spark):
+    passage = " ".join(f"p{k}" for k in range(40))
+    texts = [(k, " ".join(f"w{k}x{j}" for j in range(50)) + (f" {passage}" if k in (7, 21) else "")) for k in range(60)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeats.without_repeats(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.row.doc_id: r.n_removed for r in found} == {k: 40 if k in (7, 21) else 0 for k in range(60)}
+    # A shuffle would deal them by hash; rows that stay where they were read keep their order.
+    assert [r.row.doc_id for r in found if not r.n_removed] == [k for k in range(60) if k not in (7, 21)]
+
+
+def test_rows_are_split_by_keys_without_losing_any(spark):
+    rows = spark.createDataFrame([(k,) for k in [None, 0, -1, 7, 1 << 40, -(1 << 62), 32767, 32768, 32768]], "key long")
+    keys = spark.createDataFrame([(-1,), (32768,), (-(1 << 62),)], "key long")
+    near, rest = ([r.key for r in part.collect()] for part in split_by_keys(rows, keys, "key"))
+    # 0 and 2**40 share their bit with -2**62.
+    assert Counter(near) == Counter([-1, 32768, 32768, -(1 << 62), 0, 1 << 40])
+    assert Counter(rest) == Counter([None, 7, 32767])
+
+
 def test_contamination_finds_phrases_and_leaves_others(spark, docs, rows):
     words = WORD.findall(rows[-2][1])
     items = spark.createDataFrame(
